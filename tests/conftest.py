@@ -21,7 +21,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "meridian-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
+                            driver_memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meridian-test-ckpt-"))
