@@ -53,6 +53,8 @@ def normalise(value, digits: int = 6):
         if math.isnan(value):
             return "nan"
         return round(value, digits)
+    if isinstance(value, dict):
+        return tuple(normalise(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(normalise(v, digits) for v in value)
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
