@@ -27,6 +27,7 @@ __all__ = [
     "language_group_clustering", "significant_descriptor_graph", "descriptor_path_length",
     "citation_graph_split", "author_node_split", "author_pagerank", "top_ranked_authors", "author_pair_overlap",
     "link_pair_features", "link_class_weights", "citation_network_analysis", "side_graph", "pair_features_for_side",
+    "citation_link_prediction",
 ]
 
 
@@ -307,3 +308,54 @@ def citation_network_analysis(spark: SparkSession, base: str) -> DataFrame:
                  (f"path_length_{r['graph']}", "mean_length", r["mean_length"])]
     records.unpersist()
     return spark.createDataFrame(rows, "section string, name string, value double")
+
+
+# ---------------------------------------------------------------- whole link-prediction workflow
+
+LINK_FEATURES = ["common_neighbors", "jaccard", "cosine", "adar", "knn1", "knn2", "pagerank"]
+# Rows a boosted-tree leaf must hold.  Positive pairs are few and carry large class weights;
+# single-row leaves latch onto degree- and rank-scaled features that shift between graphs of
+# different sizes, so a small floor keeps the splits on the transferable overlap features.
+LINK_MIN_LEAF = 10
+
+
+def citation_link_prediction(spark: SparkSession, base: str, divisor: int = RANK_DIVISOR) -> DataFrame:
+    """Split records, featurise top-ranked author pairs per side, fit a class-balanced boosted
+    classifier on training pairs and score validation pairs: ``author_a, author_b, label, score``.
+
+    The pair features of both sides are written as a delimited table; validation
+    AUC and accuracy are logged.
+    """
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    from meridian.operators import evaluation as ev
+    from meridian.operators.models import class_one_probability
+    from meridian.session import work_dir
+    from meridian.sources.delimited import write_delimited
+
+    feats = {}
+    for side in ("train", "validation"):
+        vertices, edges = side_graph(spark, base, side)
+        feats[side] = pair_features_for_side(vertices, edges.persist(), divisor=divisor).withColumn(
+            "side", F.lit(side)).persist()
+    folder = work_dir(spark, "link-features")
+    write_delimited(feats["train"].unionByName(feats["validation"]), folder)
+    weights = class_weights(feats["train"]).select("label", "weight")
+    train = feats["train"].join(weights, "label")
+    assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features")
+    valid = assembler.transform(feats["validation"])
+    classes = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(classes) == 2:
+        gbt = GBTClassifier(maxIter=100, maxDepth=5, stepSize=0.01, seed=23, weightCol="weight",
+                            minInstancesPerNode=LINK_MIN_LEAF, featuresCol="features", labelCol="label_d")
+        model = gbt.fit(assembler.transform(train).withColumn("label_d", F.col("label").cast("double")))
+        scored = model.transform(valid).withColumn("score", class_one_probability())
+    else:
+        constant = float(classes[0]) if classes else 0.0
+        scored = valid.withColumn("score", F.lit(constant))
+    out = scored.select(F.col("u").alias("author_a"), F.col("v").alias("author_b"), "label", "score").persist()
+    auc = ev.roc_auc(out, "score", "label").first()["auc"]
+    accuracy = out.agg(F.avg(((F.col("score") >= 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
+    log.info("link prediction: validation AUC=%s accuracy=%s features in %s", auc, accuracy, folder)
+    return out
