@@ -38,23 +38,22 @@ def build_session(master: str = "local[*]", app_name: str = "meridian", shuffle_
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set on the SparkContext as well.
+    """The shared checkpoint folder, also set on the SparkContext.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session runs in local mode, a fresh temporary folder is used; on a cluster an
-    unset value is an error, because a machine-local folder would not survive the
-    loss of an executor.
+    Reads ``spark.checkpoint.dir`` (a setting fixed when the application starts).
+    When it is unset and the session runs in local mode, a fresh temporary folder
+    is set on the SparkContext instead; on a cluster an unset value is an error,
+    because a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
         if not sc.master.startswith("local"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a shared folder before running iterative jobs")
         configured = tempfile.mkdtemp(prefix="meridian-checkpoint-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

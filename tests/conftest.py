@@ -20,11 +20,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "meridian-tests", shuffle_partitions=4,
-                            driver_memory="6g")
+    session = build_session("local[4]", "meridian-tests", shuffle_partitions=4, driver_memory="6g",
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="meridian-test-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="meridian-test-ckpt-"))
     yield session
 
 
