@@ -34,7 +34,7 @@ __all__ = ["applicant_dedup", "applicant_profile", "applicant_segment_profile",
            "applicant_class_rate", "credit_training_table", "credit_forest_model", "credit_boosted_model",
            "credit_feature_importance", "credit_model_evaluation", "credit_roc_curve", "credit_roc_auc",
            "credit_cost_curve", "applicant_profile_approx", "credit_risk_model", "drop_repeated_rows",
-           "fit_credit_model", "credit_risk_report"]
+           "fit_credit_model", "credit_risk_report", "credit_cost_threshold"]
 
 
 def drop_repeated_rows(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
@@ -200,3 +200,19 @@ def credit_roc_auc(spark: SparkSession, base: str) -> DataFrame:
 
 def credit_cost_curve(spark: SparkSession, base: str) -> DataFrame:
     return ev.cost_curve(_utilization_scores(spark, base))
+
+
+def credit_cost_threshold(spark: SparkSession, base: str) -> DataFrame:
+    """The chosen model and the flagging threshold of its test scores with the lowest expected cost.
+
+    One row: kind, n_trees, depth, cv_f1, test_auc, threshold, pct_flagged, avg_cost.
+    """
+    best, _, scored = fit_credit_model(spark, base)
+    scored = scored.select("score", F.col("label").cast("int").alias("label")).persist()
+    auc = ev.auc_value(scored, "score", "label")
+    cheapest = ev.cost_curve(scored, "score", "label").where("is_min").first()
+    row = (best["kind"], int(best["n_trees"]), int(best["depth"]), float(best["f1"]), auc,
+           cheapest["threshold"] if cheapest else None, cheapest["pct_flagged"] if cheapest else None,
+           cheapest["avg_cost"] if cheapest else None)
+    return spark.createDataFrame([row], "kind string, n_trees int, depth int, cv_f1 double, test_auc double, "
+                                        "threshold double, pct_flagged double, avg_cost double")

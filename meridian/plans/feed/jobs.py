@@ -15,7 +15,7 @@ from meridian.streaming import ratings as rs
 
 log = logging.getLogger(__name__)
 
-__all__ = ["feed_ingest_stream", "feed_raw_text_sample", "feed_word_counts", "feed_count_window_word_counts",
+__all__ = ["feed_ingest_stream", "feed_ingest_counts", "feed_raw_text_sample", "feed_word_counts", "feed_count_window_word_counts",
            "feed_time_window_word_counts", "rating_update_stream", "run_ingest"]
 
 
@@ -33,6 +33,16 @@ def feed_ingest_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(fs.INGESTED_SCHEMA).parquet(run_ingest(spark, base))
 
 
+def feed_ingest_counts(spark: SparkSession, base: str) -> DataFrame:
+    """One row: messages read, bodies skipped as unparseable, parsed messages without text, messages kept."""
+    parsed = fs.parse_messages(read_table(spark, base, "feed_messages"))
+    kept = F.col("parsed") & F.col("text").isNotNull() & fs.mentions_any(F.col("text"), fs.TRACKED_WORDS)
+    return parsed.agg(F.count(F.lit(1)).alias("n_messages"),
+                      F.count_if(~F.col("parsed")).alias("n_unparseable"),
+                      F.count_if(F.col("parsed") & F.col("text").isNull()).alias("n_without_text"),
+                      F.count_if(kept).alias("n_kept"))
+
+
 def feed_raw_text_sample(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     parsed = fs.parse_messages(read_table(spark, base, "feed_messages")).where("parsed")
     first = top_k(parsed, [F.asc("seq")], n)
