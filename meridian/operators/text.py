@@ -16,12 +16,10 @@ from pyspark.sql import types as T
 
 from meridian.functions import text as tx
 
-# Character n-grams within words: every substring of 1..3 code points of each white-space separated word.
-CHAR_NGRAMS_SQL = (
-    "flatten(transform(filter(split({col}, '\\\\s+'), w -> w != ''), "
-    "w -> flatten(transform(sequence(1, least({n_max}, length(w))), "
-    "n -> transform(sequence(0, length(w) - n), i -> substring(w, i + 1, n))))))"
-)
+# Character n-grams within words: every run of n non-space code points, for n = 1..n_max.  A
+# zero-width lookahead match at each position yields the overlapping runs, found by the JVM regex
+# engine in one pass per n.
+CHAR_NGRAM_PATTERN = "(?=(\\\\S{{{n}}}))"
 
 VECTOR_JSON_SCHEMA = T.StructType([
     T.StructField("v", T.StructType([
@@ -41,13 +39,15 @@ def clean_corpus_text(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, r"(?U)\s+$", ""), tx.RX_CORPUS, "")
 
 
-def char_ngrams_expr(col: str, n_max: int = 3) -> Column:
-    """Array of character n-gram occurrences (1..n_max) taken within words, in text order."""
-    return F.expr(CHAR_NGRAMS_SQL.format(col=col, n_max=n_max))
+def char_ngrams_sql(col: str, n_max: int = 3) -> str:
+    """SQL for the array of character n-gram occurrences (1..n_max) taken within words."""
+    parts = [f"regexp_extract_all({col}, '{CHAR_NGRAM_PATTERN.format(n=n)}', 1)" for n in range(1, n_max + 1)]
+    return f"concat({', '.join(parts)})"
 
 
-def char_ngrams_sql(col: str, n_max: int = 3) -> str:
-    return CHAR_NGRAMS_SQL.format(col=col, n_max=n_max)
+def char_ngrams_expr(col: str, n_max: int = 3) -> Column:
+    """Array of character n-gram occurrences (1..n_max) taken within words."""
+    return F.expr(char_ngrams_sql(col, n_max))
 
 
 def word_ngrams_expr(words: Column, n: int) -> Column:
@@ -60,8 +60,12 @@ def word_ngrams_expr(words: Column, n: int) -> Column:
 
 
 def count_items(df: DataFrame, keys: Sequence[str], items: Column, name: str) -> DataFrame:
-    """``keys..., name, n``: occurrences of each distinct item of a per-row array."""
-    return (df.select(*keys, F.explode(items).alias(name))
+    """``keys..., name, n``: occurrences of each distinct item of a per-row array.
+
+    Repeats within a row merge in the map-side partial aggregation, so the shuffle
+    carries each distinct (row, item) pair once, the size of the result itself.
+    """
+    return (df.select(*keys, F.explode(items).alias(name)).where(F.col(name).isNotNull())
             .groupBy(*keys, name).agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -128,3 +128,11 @@ def test_street_normalization_examples(spark):
     got = {r["street"]: r["n"] for r in df.select("street", normalize_street(F.col("street")).alias("n")).collect()}
     assert got == {"Old Mill Rd.": "Old Mill Road", "St Mary Lane": "St Mary Lane", "Oak street": "Oak street",
                    "Elm St": "Elm Street"}
+
+
+def test_item_counts_match_counter(spark):
+    rows = [(1, ["b", "a", "b", None, "c", "b"]), (2, []), (3, ["x"]), (4, None)]
+    df = spark.createDataFrame(rows, "id int, items array<string>")
+    got = {(r["id"], r["item"]): r["n"] for r in tt.count_items(df, ["id"], F.col("items"), "item").collect()}
+    want = {(i, k): v for i, items in rows for k, v in collections.Counter(x for x in (items or []) if x).items()}
+    assert got == want
