@@ -1,15 +1,16 @@
 """Collaborative filtering on rating tables: statistics, payload parsing, candidates, ALS.
 
 Candidate pairs (every catalogue item for each requesting user, minus what the
-user rated) are produced without a cross join: the catalogue gets a dense index,
-each user row expands the index range with ``sequence`` and an equi-join on the
-index brings back the item.  A rated-pairs anti-join then removes seen items.
+user rated) are produced without a cross join: catalogue items are hashed into
+buckets, each user row expands the bucket range with ``sequence`` and an
+equi-join on the bucket brings back the items.  A rated-pairs anti-join then
+removes seen items.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions import text as tx
@@ -42,21 +43,19 @@ def parse_rating_payloads(payloads: DataFrame) -> DataFrame:
     return typed.where(F.col("business_id").isNotNull() & finite)
 
 
-def indexed_catalogue(items: DataFrame, item: str = "business_id") -> tuple[DataFrame, int]:
-    """``(idx, item)`` with idx = 1..n over a catalogue of distinct items, and n."""
-    distinct = items.select(item).distinct()
-    indexed = distinct.withColumn("idx", F.row_number().over(Window.orderBy(item)))
-    return indexed, distinct.count()
-
-
 def unrated_pairs(users: DataFrame, items: DataFrame, rated: DataFrame, user: str = "user_id",
-                  item: str = "business_id") -> DataFrame:
-    """``user, item`` for every user and catalogue item that the user has not rated."""
-    catalogue, n = indexed_catalogue(items, item)
-    if n == 0:
-        return users.select(user, F.lit(None).cast("bigint").alias(item)).limit(0)
-    expanded = users.select(user).distinct().select(user, F.explode(F.sequence(F.lit(1), F.lit(n))).alias("idx"))
-    pairs = expanded.join(catalogue, "idx").select(user, item)
+                  item: str = "business_id", buckets: int = 64) -> DataFrame:
+    """``user, item`` for every user and catalogue item that the user has not rated.
+
+    Catalogue items are spread over ``buckets`` hash buckets and each user row is
+    expanded once per bucket, so the user-by-catalogue product is an equi-join on
+    the bucket: it is split over many tasks, needs no global numbering and no count
+    on the driver.  A rated-pairs anti-join then removes what the user has seen.
+    """
+    catalogue = items.select(item).distinct().withColumn("_bucket", F.pmod(F.xxhash64(item), F.lit(buckets)))
+    expanded = users.select(user).distinct().select(
+        user, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))).alias("_bucket"))
+    pairs = expanded.join(catalogue, "_bucket").select(user, item)
     return pairs.join(rated.select(user, item), [user, item], "left_anti")
 
 
