@@ -45,7 +45,7 @@ def clean_citations(raw: DataFrame) -> DataFrame:
     empty = co.empty_strings()
     descriptors = F.coalesce("descriptors", empty)
     keywords = F.coalesce("keywords", empty)
-    n_authors = F.coalesce(F.size("authors"), F.lit(0))
+    n_authors = F.size(F.coalesce("authors", F.array().cast("array<struct<last_name:string,fore_name:string>>")))
     order_key = F.struct(
         (-F.size(descriptors)).alias("d"), (-n_authors).alias("au"), (-F.size(keywords)).alias("k"),
         descriptors.alias("dl"), F.col("authors").alias("al"), F.col("language").alias("l"), keywords.alias("kl"),
