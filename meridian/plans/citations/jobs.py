@@ -27,7 +27,7 @@ __all__ = [
     "language_group_clustering", "significant_descriptor_graph", "descriptor_path_length",
     "citation_graph_split", "author_node_split", "author_pagerank", "top_ranked_authors", "author_pair_overlap",
     "link_pair_features", "link_class_weights", "citation_network_analysis", "side_graph", "pair_features_for_side",
-    "citation_link_prediction",
+    "citation_link_prediction", "top_pairs_of", "significant_pairs_of", "path_lengths_of", "graph_size_of", "clustering_of",
 ]
 
 
@@ -102,7 +102,12 @@ def descriptor_pair_chi_square(spark: SparkSession, base: str) -> DataFrame:
 
 
 def descriptor_top_pairs(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
-    scored = co.pair_chi_square(citation_records(spark, base), "descriptors")
+    return top_pairs_of(citation_records(spark, base), k)
+
+
+def top_pairs_of(records: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` descriptor pairs above chance with the largest chi-square."""
+    scored = co.pair_chi_square(records, "descriptors")
     above_chance = scored.where((F.col("t") * F.col("n_ab") > F.col("n_a") * F.col("n_b")) & F.col("chi2").isNotNull())
     return top_k(above_chance, [F.desc("chi2"), F.asc("a"), F.asc("b")], k).select("rank", "a", "b", "n_ab", "chi2")
 
@@ -121,15 +126,23 @@ def chi_square_cutoff_approx(spark: SparkSession, base: str, p: float = 0.8) ->
 
 def significant_descriptor_graph(spark: SparkSession, base: str,
                                  threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
-    scored = descriptor_pair_chi_square(spark, base)
+    return significant_pairs_of(citation_records(spark, base), threshold)
+
+
+def significant_pairs_of(records: DataFrame, threshold: float = SIGNIFICANCE_THRESHOLD) -> DataFrame:
+    scored = co.pair_chi_square(records, "descriptors")
     return scored.where(F.col("chi2") > threshold).select("a", "b", "chi2")
 
 
 def descriptor_path_length(spark: SparkSession, base: str) -> DataFrame:
     """Mean shortest-path length over reachable ordered pairs, for all pairs and significant pairs."""
-    all_edges = descriptor_pair_counts(spark, base).select(F.col("a").alias("src"), F.col("b").alias("dst")).persist()
-    significant = significant_descriptor_graph(spark, base).select(F.col("a").alias("src"),
-                                                                  F.col("b").alias("dst")).persist()
+    return path_lengths_of(spark, citation_records(spark, base))
+
+
+def path_lengths_of(spark: SparkSession, records: DataFrame) -> DataFrame:
+    all_edges = co.pair_counts(records, "descriptors").select(F.col("a").alias("src"),
+                                                              F.col("b").alias("dst")).persist()
+    significant = significant_pairs_of(records).select(F.col("a").alias("src"), F.col("b").alias("dst")).persist()
     rows = []
     for name, edges in (("all", all_edges), ("significant", significant)):
         n_edges = edges.count()
@@ -157,7 +170,11 @@ def coauthor_graph(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coauthor_graph_size(spark: SparkSession, base: str) -> DataFrame:
-    records = citation_records(spark, base)
+    return graph_size_of(citation_records(spark, base))
+
+
+def graph_size_of(records: DataFrame) -> DataFrame:
+    """``n_vertices`` (all authors, isolated included) and ``n_edges`` of the co-author graph."""
     authors = records.select(F.explode("authors").alias("author"), F.lit(None).cast("int").alias("edge"))
     edges = coauthor_edges(records).select(F.lit(None).cast("string").alias("author"), F.lit(1).alias("edge"))
     return authors.unionByName(edges).agg(F.count_distinct("author").alias("n_vertices"),
@@ -165,7 +182,11 @@ def coauthor_graph_size(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_group_clustering(spark: SparkSession, base: str, min_size: int = 1000, k: int = 10) -> DataFrame:
-    records = citation_records(spark, base)
+    return clustering_of(citation_records(spark, base), min_size, k)
+
+
+def clustering_of(records: DataFrame, min_size: int = 1000, k: int = 10) -> DataFrame:
+    """Mean local clustering of each large language group's authors in the whole co-author graph."""
     edges = coauthor_edges(records).select("src", "dst")
     vertices = records.select(F.explode("authors").alias("node"))
     clustering = g.local_clustering(vertices, edges)
@@ -293,16 +314,16 @@ def citation_network_analysis(spark: SparkSession, base: str) -> DataFrame:
     rows: list[tuple[str, str, float | None]] = []
     records = citation_records(spark, base).persist()
     rows.append(("records", "n_records", float(records.count())))
-    size = coauthor_graph_size(spark, base).first()
+    size = graph_size_of(records).first()
     rows += [("coauthor_graph", "n_vertices", float(size["n_vertices"])),
              ("coauthor_graph", "n_edges", float(size["n_edges"]))]
-    for r in language_group_clustering(spark, base).collect():
+    for r in clustering_of(records).collect():
         rows.append(("language_clustering", r["lang"], r["avg_clustering"]))
-    for r in descriptor_top_pairs(spark, base).collect():
+    for r in top_pairs_of(records).collect():
         rows.append(("descriptor_top_pairs", f"{r['a']} | {r['b']}", r["chi2"]))
-    cutoff = chi_square_cutoff(spark, base).first()
+    cutoff = percentile_cutoff(co.pair_chi_square(records, "descriptors"), "chi2", 0.8).first()
     rows.append(("chi_square", "cutoff_p80", cutoff["cutoff"]))
-    for r in descriptor_path_length(spark, base).collect():
+    for r in path_lengths_of(spark, records).collect():
         rows += [(f"path_length_{r['graph']}", "n_vertices", float(r["n_vertices"])),
                  (f"path_length_{r['graph']}", "n_edges", float(r["n_edges"])),
                  (f"path_length_{r['graph']}", "mean_length", r["mean_length"])]
