@@ -81,3 +81,25 @@ def test_running_totals_match_cumsum(spark):
     for s, x, y in sorted(rows, reverse=True):
         cx, cy = cx + x, cy + y
         assert got[s] == (cx, cy)
+
+
+def test_impute_median_fits_on_subset(spark):
+    from meridian.operators.cleaning import drop_duplicate_rows, impute_median
+
+    df = spark.createDataFrame([(1, "train", 1.0), (2, "train", 3.0), (3, "train", None), (4, "test", 100.0),
+                                (5, "test", None), (6, "test", 100.0)], "id int, side string, x double")
+    got = {r["id"]: r["x"] for r in impute_median(df, ["x"], F.col("side") == "train").collect()}
+    assert got[3] == 2.0 and got[5] == 2.0 and got[4] == 100.0
+    deduped = drop_duplicate_rows(df.drop("side").unionByName(df.drop("side").withColumn("id", F.col("id") + 10)), "id")
+    assert sorted(r["id"] for r in deduped.collect()) == [1, 2, 3, 4]
+
+
+def test_load_ratings_csv(spark, tmp_path):
+    from meridian.sources.delimited import load_ratings
+
+    # Made-up ratings and catalogue files; one name holds a comma, one rating is malformed.
+    (tmp_path / "r.csv").write_text("rating_id,user_id,business_id,stars\na,1,10,4.5\nb,2,11,bad\n")
+    (tmp_path / "b.csv").write_text('business_id,name,categories\n10,"Smith, Jones & Co",Food\n11,Cafe,\n')
+    ratings, items = load_ratings(spark, str(tmp_path / "r.csv"), str(tmp_path / "b.csv"))
+    assert [tuple(r) for r in ratings.orderBy("rating_id").collect()] == [("a", 1, 10, 4.5), ("b", 2, 11, None)]
+    assert items.where("business_id = 10").first()["name"] == "Smith, Jones & Co"
