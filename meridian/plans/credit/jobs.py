@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from meridian.functions.hashing import split_label
 from meridian.operators import evaluation as ev
 from meridian.operators import models as md
-from meridian.operators.stats import exact_quantiles, profile, profile_segments
+from meridian.operators.cleaning import drop_duplicate_rows, impute_median
+from meridian.operators.stats import profile, profile_segments
 from meridian.session import work_dir
 from meridian.sources.tables import read_table
 
@@ -39,8 +40,7 @@ __all__ = ["applicant_dedup", "applicant_profile", "applicant_segment_profile",
 
 def drop_repeated_rows(df: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """Rows equal in every column but ``id_col`` collapse to the one with the smallest id (nulls match)."""
-    others = [c for c in columns if c != id_col]
-    return df.groupBy(*others).agg(F.min(id_col).alias(id_col)).select(*columns)
+    return drop_duplicate_rows(df.select(*columns), id_col)
 
 
 def applicant_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -87,18 +87,9 @@ def applicant_class_rate(spark: SparkSession, base: str) -> DataFrame:
 def training_table(applicants: DataFrame) -> DataFrame:
     """De-duplicated, split, labelled and imputed applicants (medians from training rows only)."""
     rows = with_split(drop_repeated_rows(applicants, "row_id", COLUMNS)).persist()
-    train = rows.where(F.col("split") == "train")
-    medians = {}
-    for c in ("monthly_income", "dependents"):
-        q = exact_quantiles(train, [], c, [0.5]).first()
-        medians[c] = q["quantile"] if q else None
-    features = []
-    for c in FEATURES:
-        value = F.col(c).cast("double")
-        if c in medians:
-            value = F.coalesce(value, F.lit(medians[c]).cast("double"))
-        features.append(value.alias(c))
-    return rows.select("row_id", "split", F.when(F.col(LABEL) == 1, 1.0).otherwise(0.0).alias("label"), *features)
+    imputed = impute_median(rows, ["monthly_income", "dependents"], F.col("split") == "train")
+    return imputed.select("row_id", "split", F.when(F.col(LABEL) == 1, 1.0).otherwise(0.0).alias("label"),
+                          *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
 def credit_training_table(spark: SparkSession, base: str) -> DataFrame:
