@@ -8,7 +8,6 @@ private temporary folder, so that notebooks and tests work out of the box.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,9 +58,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the shared checkpoint folder for outputs of one run."""
+    """A path below the shared checkpoint folder for outputs of one run; Spark's writers create it."""
     base = checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/meridian-work/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/meridian-work/{name}-{uuid.uuid4().hex[:12]}"

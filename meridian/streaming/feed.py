@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meridian.functions import text as tx
 from meridian.operators import text as tt
+from meridian.operators.cumulative import running_max_before
 from meridian.sources.tables import SCHEMAS
 
 TRACKED_WORDS = ["python", "programming"]
@@ -145,21 +146,6 @@ def latest_counts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFr
     return updates.groupBy(*keys).agg(F.max("n").alias("n"))
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, buckets: int = 64) -> DataFrame:
-    """Add ``max_before``: the largest ``value_col`` over rows earlier in ``order_col`` (null for none)."""
-    fractions = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), fractions, 10 * buckets)).first()[0] or []
-    cuts = sorted(set(float(c) for c in cuts))
-    cut_array = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    tagged = df.withColumn("_b", F.size(F.filter(cut_array, lambda c: c < F.col(order_col).cast("double"))))
-    per_bucket = tagged.groupBy("_b").agg(F.max(value_col).alias("_bmax"))
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("_b", F.max("_bmax").over(earlier).alias("_prev"))
-    within = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = tagged.join(offsets, "_b").withColumn("_in", F.max(value_col).over(within))
-    return out.withColumn("max_before", F.greatest("_prev", "_in")).drop("_b", "_prev", "_in")
-
-
 def _time_window_batch(df: DataFrame, batch_id: int, sink: str, lateness: int, window: str) -> None:
     spark = df.sparkSession
     progress_dir = f"{sink}/progress"
