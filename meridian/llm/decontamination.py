@@ -23,13 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.bits import bit_table, in_table
 from meridian.llm.words import window_hashes, word_hashes
 from meridian.sources.tables import read_table
 
 SPAN = 12
 MASKS = ("111011010011", "110100111011", "101110110101")
 SAME_WORDS = 10
-TABLE_BITS = 24
 TEXTS_A_BATCH = 512
 
 
@@ -44,7 +44,7 @@ def seeds(texts: list[str | None], span: int = SPAN) -> Iterator[tuple[np.ndarra
 
 
 def windows(df: DataFrame, key: str, text: str, table: np.ndarray | None = None) -> DataFrame:
-    """``key, seed, words`` for every seed, or only for those whose two bits are set in ``table``."""
+    """``key, seed, words`` for every seed, or only for those that may be in ``table``."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,8 +52,8 @@ def windows(df: DataFrame, key: str, text: str, table: np.ndarray | None = None)
                 rows = batch.slice(at, TEXTS_A_BATCH)
                 for owner, start, seed, words in seeds(rows[text].to_pylist()):
                     if table is not None:
-                        hit = np.logical_and.reduce([table[b >> 6] >> (b & 63).astype("u8") & np.uint64(1) for b in bits(seed)])
-                        owner, start, seed = (x[hit.astype(bool)] for x in (owner, start, seed))
+                        hit = in_table(table, seed)
+                        owner, start, seed = owner[hit], start[hit], seed[hit]
                     if not len(seed):
                         continue
                     spans = words[start[:, None] + np.arange(SPAN)].view("i8")
@@ -66,27 +66,11 @@ def windows(df: DataFrame, key: str, text: str, table: np.ndarray | None = None)
     return df.select(key, text).mapInArrow(find, f"{key} {kind}, seed long, words array<long>")
 
 
-def bits(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two places in the bit table."""
-    return tuple((seed >> np.uint64(shift) & np.uint64((1 << TABLE_BITS) - 1)).astype("i8") for shift in (0, 32))
-
-
-def bit_table(test_windows: DataFrame) -> np.ndarray:
-    """The set bits of all test seeds: at most ``2**TABLE_BITS / 64`` rows reach the driver."""
-    place = F.explode(F.array(*[F.expr(f"shiftrightunsigned(seed, {shift}) & {(1 << TABLE_BITS) - 1}") for shift in (0, 32)]))
-    filled = (test_windows.select(place.alias("bit")).groupBy(F.expr("bit div 64").alias("cell"))
-              .agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).collect())
-    table = np.zeros((1 << TABLE_BITS) // 64, np.uint64)
-    for cell, value in filled:
-        table[cell] = np.uint64(value & 0xFFFFFFFFFFFFFFFF)
-    return table
-
-
 def contaminated(docs: DataFrame, tests: DataFrame, doc_key: str = "doc_id", test_key: str = "item_id",
                  same: int = SAME_WORDS) -> DataFrame:
     """``doc_key, test_key, n_windows``: documents that hold a passage of a test item."""
     wanted = windows(tests.select(F.col(test_key).alias("_test"), "text"), "_test", "text")
-    hits = windows(docs.select(F.col(doc_key).alias("_doc"), "text"), "_doc", "text", bit_table(wanted))
+    hits = windows(docs.select(F.col(doc_key).alias("_doc"), "text"), "_doc", "text", bit_table(wanted, "seed"))
     pairs = hits.withColumnRenamed("words", "own").join(wanted, "seed")
     equal = F.size(F.filter(F.zip_with("own", "words", lambda a, b: a == b), lambda x: x))
     return (pairs.where(equal >= same).groupBy(F.col("_doc").alias(doc_key), F.col("_test").alias(test_key))
