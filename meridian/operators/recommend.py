@@ -22,6 +22,10 @@ def item_rating_stats(ratings: DataFrame, item: str = "business_id", rating: str
     return rated.groupBy(item).agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(rating).alias("avg_rating"))
 
 
+# A decimal number; a plain cast would also take type suffixes and hexadecimal floats.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def parse_rating_payloads(payloads: DataFrame) -> DataFrame:
     """``payload_id, line_no, user_id, business_id, rating`` from ``item,rating`` lines.
 
@@ -38,7 +42,7 @@ def parse_rating_payloads(payloads: DataFrame) -> DataFrame:
     typed = fields.select(
         "payload_id", "line_no", "user_id",
         F.when(F.col("id_text").rlike(r"^[+-]?[0-9]+$"), F.expr("try_cast(id_text AS bigint)")).alias("business_id"),
-        F.expr("try_cast(rating_text AS double)").alias("rating"))
+        F.when(F.col("rating_text").rlike(DECIMAL), F.expr("try_cast(rating_text AS double)")).alias("rating"))
     finite = F.col("rating").isNotNull() & ~F.isnan("rating") & (F.abs("rating") != F.lit(float("inf")))
     return typed.where(F.col("business_id").isNotNull() & finite)
 

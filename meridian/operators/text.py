@@ -16,10 +16,10 @@ from pyspark.sql import types as T
 
 from meridian.functions import text as tx
 
-# Character n-grams within words: every run of n non-space code points, for n = 1..n_max.  A
-# zero-width lookahead match at each position yields the overlapping runs, found by the JVM regex
-# engine in one pass per n.
-CHAR_NGRAM_PATTERN = "(?=(\\\\S{{{n}}}))"
+# Character n-grams within words: every run of n non-space code points, for n = 1..n_max.  The
+# lookahead captures the run and the match itself consumes one code point, so runs overlap and never
+# start inside a surrogate pair.  The JVM regex engine finds them in one pass per n.
+CHAR_NGRAM_PATTERN = "(?=(\\\\S{{{n}}}))\\\\S"
 
 VECTOR_JSON_SCHEMA = T.StructType([
     T.StructField("v", T.StructType([

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meridian.functions.hashing import split_label
 from meridian.operators import cooccurrence as co
 from meridian.operators import graph as g
+from meridian.operators.cumulative import numbered
 from meridian.operators.ranking import top_k, top_values
 from meridian.operators.stats import histogram, percentile_cutoff
 from meridian.sources.tables import read_table
@@ -244,7 +245,8 @@ def ranked_candidates(ranks: DataFrame, n_vertices: int, divisor: int = RANK_DIV
     """The floor(N / divisor) best-ranked nodes: ``rank, author, pagerank``."""
     k = n_vertices // divisor
     ordered = [F.desc(g.rank_tie_key(F.col("pagerank"))), F.asc("author")]
-    return top_k(ranks, ordered, k).select("rank", "author", "pagerank"), k
+    placed = numbered(ranks, ordered).where(F.col("position") < k)  # k grows with the graph: no single-task limit
+    return placed.select((F.col("position") + 1).cast("int").alias("rank"), "author", "pagerank"), k
 
 
 def top_ranked_authors(spark: SparkSession, base: str, divisor: int = RANK_DIVISOR) -> DataFrame:

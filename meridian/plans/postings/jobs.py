@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.functions import text as tx
+from meridian.operators import text as tt
 from meridian.operators.ranking import top_values
 from meridian.session import work_dir
 from meridian.sources.delimited import write_delimited
@@ -105,12 +106,13 @@ def skill_mentions(spark: SparkSession, base: str, taxonomy: dict[str, list[str]
     """Distinct postings naming each skill; a skill's words must occur consecutively."""
     rows = _cleaned(spark, base).select(
         "jobkey", posting_words(F.col("jobtitle"), F.col("snippet"), strip_markup=True).alias("w"))
-    bigrams = F.transform(F.sequence(F.lit(0), F.size("w") - 2), lambda i: F.array_join(F.slice("w", i + 1, 2), " "))
-    grams = F.array_union(F.array_distinct("w"), F.when(F.size("w") >= 2, bigrams).otherwise(F.array().cast("array<string>")))
-    named = rows.select("jobkey", F.explode(grams).alias("gram")).distinct()
     entries = [(cat, skill, " ".join(p for p in re.split(r"[^0-9A-Za-z]+", skill.lower()) if p))
                for cat, skills in taxonomy.items() for skill in skills]
     catalogue = spark.createDataFrame(entries, "category string, skill string, gram string")
+    sizes = sorted({len(gram.split(" ")) for _, _, gram in entries})
+    grams = F.array_distinct(F.concat(*[tt.word_ngrams_expr(F.col("w"), n) for n in sizes]))
+    wanted = F.filter(grams, lambda g: g.isin([gram for _, _, gram in entries]))
+    named = rows.select("jobkey", F.explode(wanted).alias("gram"))
     hits = named.join(F.broadcast(catalogue), "gram").groupBy("category", "skill").agg(
         F.count_distinct("jobkey").alias("n_docs"))
     return catalogue.join(hits, ["category", "skill"], "left").select(
