@@ -59,7 +59,7 @@ def feed_count_window_word_counts(spark: SparkSession, base: str, k: int = fs.TO
     folder = work_dir(spark, "feed-count-windows")
     query = fs.count_window_counts(fs.ingested_stream(spark, messages), f"{folder}/updates", f"{folder}/checkpoint")
     query.awaitTermination()
-    counts = fs.latest_counts(spark, f"{folder}/updates", ["window", "word"])
+    counts = fs.total_counts(spark, f"{folder}/updates", ["window", "word"])
     return top_k_per_group(counts, ["window"], [F.desc("n"), F.asc("word")], k).select("window", "rank", "word", "n")
 
 

@@ -136,7 +136,7 @@ def extract_page_text(html_col: Column) -> tuple[Column, Column]:
     Comments, scripts, styles, head, navigation, header, footer, aside and form
     blocks are removed first; the text of ``<article>`` is preferred when present
     (an unclosed one runs to the end); the rest is cut into blocks at block-level
-    tags, and blocks of fewer than four words are dropped.
+    tags.  Outside an article, blocks whose text is mostly links are dropped.
     """
     title = F.regexp_extract(html_col, r"(?is)<title[^>]*>(.*?)</title>", 1)
     body = html_col
@@ -147,19 +147,21 @@ def extract_page_text(html_col: Column) -> tuple[Column, Column]:
     article = F.regexp_extract(body, r"(?is)<article\b[^>]*>(.*?)(</article>|$)", 1)
     main = F.when(article != "", article).otherwise(body)
     blocks = F.split(main, r"(?i)<\s*/?\s*(p|div|br|li|ul|ol|h[1-6]|section|table|tr|td|main|article|body|html)\b[^>]*>")
-    cleaned = F.transform(blocks, lambda b: F.trim(F.regexp_replace(F.regexp_replace(b, "<[^>]*>", " "), r"\s+", " ")))
-    kept = F.filter(cleaned, lambda b: F.size(F.split(b, " ")) >= 4)
+
+    def plain(b: Column) -> Column:
+        return F.trim(F.regexp_replace(F.regexp_replace(b, "<[^>]*>", " "), r"\s+", " "))
+
+    unlinked = F.transform(blocks, lambda b: F.struct(plain(b).alias("text"), F.length(plain(
+        F.regexp_replace(b, r"(?is)<a\b.*?(</a>|$)", " "))).alias("own")))
+    content = F.filter(unlinked, lambda b: (b.text != "") & ((article != "") | (2 * b.own >= F.length(b.text))))
+    kept = F.transform(content, lambda b: b.text)
     text = F.array_join(kept, "\n")
     return (F.trim(F.regexp_replace(_unescape(title), r"\s+", " ")), _unescape(text))
 
 
 def posting_page_text(spark: SparkSession, base: str) -> DataFrame:
-    """The latest successful fetch of each posting link: ``url, fetched_at, title, text, n_words``."""
-    pages = read_table(spark, base, "posting_pages").where(
-        (F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0))
-    links = read_table(spark, base, "postings").select("url").where(F.col("url").isNotNull())
-    latest = (pages.join(links, "url", "left_semi").groupBy("url")
-              .agg(F.max_by(F.struct("fetched_at", "html"), "fetched_at").alias("p")))
-    title, text = extract_page_text(F.col("p.html"))
-    out = latest.select("url", F.col("p.fetched_at").alias("fetched_at"), title.alias("title"), text.alias("text"))
+    """Title and main text of every fetch: ``url, fetched_at, title, text, n_words``; failed fetches have empty text."""
+    pages = read_table(spark, base, "posting_pages").dropDuplicates(["url", "fetched_at"])
+    title, text = extract_page_text(F.coalesce("html", F.lit("")))
+    out = pages.select("url", "fetched_at", title.alias("title"), text.alias("text"))
     return out.withColumn("n_words", F.size(F.filter(F.split("text", r"\s+"), lambda w: w != "")))

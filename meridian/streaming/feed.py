@@ -3,10 +3,9 @@
 * ``ingest`` parses message bodies with a declared schema, keeps messages that
   mention a tracked word and appends four fields to a checkpointed file sink
   (exactly once); unparseable bodies are counted with an observed metric.
-* ``count_window_counts`` keeps stateful word counts per window of consecutive
-  delivery offsets (``update`` mode), evicting state once an offset watermark
-  passes a window; each micro-batch's updates are written under their batch id,
-  so a replayed batch overwrites itself.
+* ``count_window_counts`` counts words per window of consecutive delivery offsets.
+  Each micro-batch's counts are written under its batch id, so a replayed batch
+  overwrites itself, and are summed when read.
 * ``time_window_counts`` counts words per event-time window and drops messages
   created more than the allowed lateness before the newest earlier message.
   The running maximum is carried across micro-batches in a small progress table
@@ -42,7 +41,6 @@ BODY_SCHEMA = T.StructType([
     T.StructField("geo", T.StructType([T.StructField("type", T.StringType()),
                                        T.StructField("coordinates", T.ArrayType(T.DoubleType()))])),
     T.StructField("source", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 INGESTED_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("text", T.StringType()),
@@ -54,13 +52,17 @@ INGESTED_SCHEMA = T.StructType([
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """``seq, parsed, text, created_at, geo, source``; ``parsed`` is false for bodies that are not JSON objects."""
-    body = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
-    parsed = messages.select("seq", body.alias("b"))
-    micros = F.round(F.col("b.created_at") * F.lit(1_000_000.0)).cast("bigint")
-    return parsed.select("seq", (F.col("b").isNotNull() & F.col("b._corrupt_record").isNull()).alias("parsed"),
-                         F.col("b.text").alias("text"), F.timestamp_micros(micros).alias("created_at"),
-                         F.col("b.geo").alias("geo"), F.col("b.source").alias("source"))
+    """``seq, parsed, text, created_at, geo, source``; ``parsed`` is false for bodies that are not JSON objects.
+
+    Fields are read one by one, so one of an unexpected type is null and the message stays.
+    """
+    body = F.try_parse_json("body")
+    whole = F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
+    parsed = messages.select("seq", F.when(whole, body).alias("b"))
+    fields = {f.name: F.try_variant_get("b", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in BODY_SCHEMA}
+    micros = F.round(fields["created_at"] * F.lit(1_000_000.0)).cast("bigint")
+    return parsed.select("seq", F.col("b").isNotNull().alias("parsed"), fields["text"],
+                         F.timestamp_micros(micros).alias("created_at"), fields["geo"], fields["source"])
 
 
 def mentions_any(text: Column, words: Sequence[str]) -> Column:
@@ -126,24 +128,21 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def count_window_counts(rows: DataFrame, sink: str, checkpoint: str, size: int = COUNT_WINDOW,
-                        watermark_windows: int = 2) -> StreamingQuery:
-    """Stateful word counts per window of ``size`` consecutive offsets; updates written per batch."""
-    offsets = rows.withColumn("offset_time", F.timestamp_seconds(F.col("seq")))
-    counts = (offsets.withWatermark("offset_time", f"{size * watermark_windows} seconds")
-              .select(F.window("offset_time", f"{size} seconds").alias("w"),
-                      F.explode(feed_words(F.col("text"))).alias("word"))
-              .groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
-              .select((F.unix_seconds(F.col("w.start")) / size).cast("bigint").alias("window"), "word", "n"))
-    return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: _write_batch(df, sink, batch_id))
+def count_window_counts(rows: DataFrame, sink: str, checkpoint: str, size: int = COUNT_WINDOW) -> StreamingQuery:
+    """Word counts per window of ``size`` consecutive offsets, kept per micro-batch.
+
+    A replayed batch overwrites its own counts, and no offset is ever too late: its count is
+    added to the window's earlier ones by ``total_counts``.
+    """
+    windowed = rows.withColumn("window", F.floor(F.col("seq") / size).cast("bigint"))
+    return (windowed.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: _write_batch(word_counts(df, ["window"]), sink, batch_id))
             .trigger(availableNow=True).start())
 
 
-def latest_counts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
-    """Final counts from per-batch update files: the largest count seen for each key."""
-    updates = spark.read.parquet(sink)
-    return updates.groupBy(*keys).agg(F.max("n").alias("n"))
+def total_counts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFrame:
+    """Counts over all micro-batches written so far."""
+    return spark.read.parquet(sink).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def _time_window_batch(df: DataFrame, batch_id: int, sink: str, lateness: int, window: str) -> None:

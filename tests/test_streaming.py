@@ -73,7 +73,7 @@ def test_count_windows_restart_equals_batch(spark, ingested):
     tmp, sink = ingested
     out, ckpt = os.path.join(tmp, "cw"), os.path.join(tmp, "cw-ckpt")
     fs.count_window_counts(fs.ingested_stream(spark, sink, files_per_trigger=1), out, ckpt).awaitTermination()
-    streamed = {(r["window"], r["word"]): r["n"] for r in fs.latest_counts(spark, out, ["window", "word"]).collect()}
+    streamed = {(r["window"], r["word"]): r["n"] for r in fs.total_counts(spark, out, ["window", "word"]).collect()}
     rows = spark.read.schema(fs.INGESTED_SCHEMA).parquet(sink).withColumn("window", F.floor(F.col("seq") / 200))
     batch = {(r["window"], r["word"]): r["n"] for r in fs.word_counts(rows, ["window"]).collect()}
     assert streamed == batch
