@@ -75,8 +75,7 @@ def test_running_totals_match_cumsum(spark):
     rnd = random.Random(8)
     rows = [(float(i) + rnd.random() / 2, rnd.randint(0, 3), rnd.randint(0, 3)) for i in range(500)]
     df = spark.createDataFrame(rows, "s double, x long, y long")
-    got = {r["s"]: (r["cum_x"], r["cum_y"]) for r in running_totals(df, "s", ["x", "y"], descending=True,
-                                                                     buckets=7).collect()}
+    got = {r["s"]: (r["cum_x"], r["cum_y"]) for r in running_totals(df, "s", ["x", "y"], descending=True).collect()}
     cx = cy = 0
     for s, x, y in sorted(rows, reverse=True):
         cx, cy = cx + x, cy + y
