@@ -16,7 +16,7 @@ from meridian.streaming import ratings as rs
 log = logging.getLogger(__name__)
 
 __all__ = ["feed_ingest_stream", "feed_ingest_counts", "feed_raw_text_sample", "feed_word_counts", "feed_count_window_word_counts",
-           "feed_time_window_word_counts", "rating_update_stream", "run_ingest"]
+           "feed_time_window_word_counts", "feed_stream_late_messages", "rating_update_stream", "run_ingest"]
 
 
 def run_ingest(spark: SparkSession, base: str) -> str:
@@ -63,6 +63,14 @@ def feed_count_window_word_counts(spark: SparkSession, base: str, k: int = fs.TO
     return top_k_per_group(counts, ["window"], [F.desc("n"), F.asc("word")], k).select("window", "rank", "word", "n")
 
 
+def feed_stream_late_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Messages that the event-time word counts drop as late, to audit the lateness rule."""
+    messages = run_ingest(spark, base)
+    folder = work_dir(spark, "feed-late-messages")
+    fs.time_window_counts(fs.ingested_stream(spark, messages), f"{folder}/sink", f"{folder}/checkpoint").awaitTermination()
+    return fs.late_messages(spark, f"{folder}/sink")
+
+
 def feed_time_window_word_counts(spark: SparkSession, base: str, k: int = fs.TOP_WORDS) -> DataFrame:
     messages = run_ingest(spark, base)
     folder = work_dir(spark, "feed-time-windows")

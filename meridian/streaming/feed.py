@@ -159,6 +159,7 @@ def _time_window_batch(df: DataFrame, batch_id: int, sink: str, lateness: int, w
     ranked = running_max_before(rows, "seq", "created_at")
     newest = F.greatest(F.col("max_before"), F.lit(previous).cast("timestamp")) if previous else F.col("max_before")
     late = F.col("created_at") < newest - F.make_interval(secs=F.lit(lateness))
+    _write_batch(ranked.where(late).select("seq", "created_at", newest.alias("newest_earlier")), f"{sink}/late", batch_id)
     kept = ranked.where(~F.coalesce(late, F.lit(False)))
     counts = (kept.select(F.window("created_at", window).start.alias("window_start"),
                           F.explode(feed_words(F.col("text"))).alias("word"))
@@ -180,6 +181,13 @@ def time_window_counts(rows: DataFrame, sink: str, checkpoint: str, lateness: in
             .trigger(availableNow=True).start())
 
 
+def late_messages(spark: SparkSession, sink: str) -> DataFrame:
+    """The messages that the event-time counts dropped, with how far each was behind the newest earlier one."""
+    behind = (F.unix_micros("newest_earlier") - F.unix_micros("created_at")) / 1e6
+    late = spark.read.schema("seq long, created_at timestamp, newest_earlier timestamp").parquet(f"{sink}/late")
+    return late.select("seq", "created_at", "newest_earlier", behind.alias("behind_seconds"))
+
+
 def time_window_results(spark: SparkSession, sink: str) -> DataFrame:
     """Final per-window counts (sum of per-batch counts) with a ``closed`` flag for finished windows."""
     counts = spark.read.parquet(f"{sink}/counts").groupBy("window_start", "word").agg(F.sum("n").alias("n"))

@@ -10,6 +10,7 @@ from meridian.operators.components import connected_components
 from meridian.operators.cumulative import numbered
 from meridian.operators.recommend import parse_rating_payloads
 from meridian.operators.text import char_ngrams_expr
+from meridian.plans.feed.jobs import feed_stream_late_messages
 from meridian.plans.language.jobs import sample_per_label
 from meridian.plans.postings.jobs import extract_page_text
 from meridian.sources.delimited import read_delimited, write_delimited
@@ -91,3 +92,15 @@ def test_page_text_keeps_short_blocks(spark):
     pages = [f"<title>T</title>{menu}<article><h1>Analyst</h1><ul><li>SQL</li></ul></article>", f"{menu}<div><h2>Analyst</h2><p>SQL &amp; R"]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
     assert [r.text for r in df.select(extract_page_text(df.html)[1].alias("text")).collect()] == ["Analyst\nSQL", "Analyst\nSQL & R"]
+
+
+def test_late_messages_equal_a_running_maximum(spark, mid_dir):
+    kept = sorted((r.seq, r.created_at) for r in feed.tracked_messages(
+        spark.read.parquet(f"{mid_dir}/feed_messages.parquet")).collect() if r.created_at)
+    newest, late = None, {}
+    for seq, created in kept:
+        if newest and (newest - created).total_seconds() > 600:
+            late[seq] = (newest - created).total_seconds()
+        newest = max(newest or created, created)
+    found = {r.seq: r.behind_seconds for r in feed_stream_late_messages(spark, mid_dir).collect()}
+    assert late and found == late
