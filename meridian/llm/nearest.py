@@ -4,7 +4,8 @@ A vector is represented by the order in which it sees a set of pivots, nearest f
 Each block of vectors posts these ranks in one inverted file per pivot.  A query reads
 the files of its own nearest pivots, ranks the block by footrule distance (the summed
 rank differences), and the nearest share of the block is reranked by exact inner
-product.  Every vector is indexed; only the pivots are a sample, ``PIVOTS`` at most.
+product.  Every vector is indexed; only the pivots are a sample, ``PIVOTS`` different
+vectors at most.
 
 Nearness is the largest inner product.  Vectors are lifted by one coordinate that evens
 out their lengths, after which the nearest by angle has the largest inner product.
@@ -26,8 +27,8 @@ from meridian.operators.ranking import top_k_per_group
 from meridian.sources.tables import read_table
 
 NEAREST = 20
-PIVOTS, ASKED_PIVOTS = 128, 64
-RERANKED_SHARE, RERANKED_LEAST = 0.15, 256
+PIVOTS, ASKED_PIVOTS = 128, 96
+RERANKED_SHARE, RERANKED_LEAST = 0.2, 512
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
 
@@ -74,7 +75,7 @@ def search_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids:
         # Vectors are in id order, so adding the place breaks ties towards the smaller id.
         near = np.argpartition(footrule * np.int64(len(ids)) + np.arange(len(ids)), reranked - 1)[:reranked]
         near = near[ids[near] != own[row]]
-        exact = vectors[near] @ query
+        exact = (vectors[near] * query).sum(axis=1)  # unlike a matrix product, equal for equal vectors wherever they stand
         best = np.lexsort((ids[near], -exact))[:k]
         rows.append(np.full(len(best), row))
         found.append(near[best])
@@ -90,7 +91,8 @@ def nearest(df: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
     empty = df.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if not n:
         return empty
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
+    apart = top_k_per_group(vectors, ["embedding"], [F.col("vec_id")], k + 1, "copy").persist()
+    sample = apart.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
     pivots = lifted(np.array([r.embedding for r in sample], np.float64), longest)
 
     queries = vectors.where(is_query)
@@ -98,8 +100,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
     each_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
     each_part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     hashed = F.xxhash64("vec_id")
-    held = top_k_per_group(vectors, ["embedding"], [F.col("vec_id")], k + 1, "_copy").select(
-        F.pmod(hashed, F.lit(blocks)).cast("int").alias("block"), each_part, "vec_id", "embedding")
+    held = apart.select(F.pmod(hashed, F.lit(blocks)).cast("int").alias("block"), each_part, "vec_id", "embedding")
     asked = queries.select(each_block, F.pmod(hashed, F.lit(parts)).cast("int").alias("part"), "vec_id", "embedding")
 
     def search(asking: pd.DataFrame, holding: pd.DataFrame) -> pd.DataFrame:
