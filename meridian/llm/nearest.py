@@ -4,8 +4,8 @@ A vector is represented by the order in which it sees a set of pivots, nearest f
 Each block of vectors posts these ranks in one inverted file per pivot.  A query reads
 the files of its own nearest pivots, ranks the block by footrule distance (the summed
 rank differences), and the nearest share of the block is reranked by exact inner
-product.  Every vector is indexed; only the pivots are a sample, ``PIVOTS`` different
-vectors at most.
+product.  Every vector is indexed; only the pivots are a sample, at most
+``PIVOTS`` of ``PIVOT_SAMPLE`` vectors drawn by a hash of their ids.
 
 Nearness is the largest inner product.  Vectors are lifted by one coordinate that evens
 out their lengths, after which the nearest by angle has the largest inner product.
@@ -28,6 +28,7 @@ from meridian.sources.tables import read_table
 
 NEAREST = 20
 PIVOTS, ASKED_PIVOTS = 128, 96
+PIVOT_SAMPLE, ALMOST_EQUAL = 2048, 0.9
 RERANKED_SHARE, RERANKED_LEAST = 0.2, 512
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
@@ -48,6 +49,15 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.concatenate([scaled, rest], axis=1)
 
 
+def spread_pivots(sample: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` of the unit vectors, none almost equal to another: a crowd of pivots would outweigh the rest."""
+    chosen = sample[:1]
+    for vector in sample[1:]:
+        if len(chosen) < PIVOTS and (chosen @ vector).max() < ALMOST_EQUAL:
+            chosen = np.vstack([chosen, vector])
+    return chosen
+
+
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Pivot numbers from the nearest to the farthest for each vector."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
@@ -92,8 +102,8 @@ def nearest(df: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
     if not n:
         return empty
     apart = top_k_per_group(vectors, ["embedding"], [F.col("vec_id")], k + 1, "copy").persist()
-    sample = apart.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = lifted(np.array([r.embedding for r in sample], np.float64), longest)
+    sample = apart.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()
+    pivots = spread_pivots(lifted(np.array([r.embedding for r in sample], np.float64), longest))
 
     queries = vectors.where(is_query)
     blocks, parts = -(-n // BLOCK_VECTORS), max(1, -(-queries.count() // BLOCK_QUERIES))
