@@ -5,15 +5,21 @@ user rated) are produced without a cross join: catalogue items are hashed into
 buckets, each user row expands the bucket range with ``sequence`` and an
 equi-join on the bucket brings back the items.  A rated-pairs anti-join then
 removes seen items.
+
+Recommendations need only a few items per user, so ``best_unrated`` never writes out
+all pairs: it scores blocks of users against blocks of items and keeps each block's best.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meridian.functions import text as tx
+from meridian.operators.ranking import top_k_per_group
 
 
 def item_rating_stats(ratings: DataFrame, item: str = "business_id", rating: str = "stars") -> DataFrame:
@@ -80,3 +86,47 @@ def predict_pairs(model: ALSModel, pairs: DataFrame, user: str = "user_id", item
     scored = model.setUserCol("_u").setItemCol("_i").setPredictionCol("_p").transform(casted)
     model.setUserCol(user).setItemCol(item).setPredictionCol("prediction")
     return scored.withColumn(output, F.col("_p").cast("double")).drop("_u", "_i", "_p")
+
+
+def best_unrated(model: ALSModel, users: DataFrame, items: DataFrame, rated: DataFrame, n: int, user: str = "user_id",
+                 item: str = "business_id", users_per_block: int = 1024, items_per_block: int = 4096) -> DataFrame:
+    """``user, item, predicted, rank``: the ``n`` best items that each user has not rated, ties by item.
+
+    Users and items are dealt into blocks of about the given sizes.  Each pair of blocks is
+    one matrix product in one task, which passes on the user's ``n`` best items (more only
+    if the last ones tie).  Users and items that the model doesn't know yield no row.
+    """
+    user_vectors = model.userFactors.join(users.select(F.col(user).alias("id")).distinct(), "id", "left_semi")
+    item_vectors = model.itemFactors.join(items.select(F.col(item).alias("id")).distinct(), "id", "left_semi")
+    blocks = {"_ub": -(-user_vectors.count() // users_per_block) or 1, "_ib": -(-item_vectors.count() // items_per_block) or 1}
+
+    def block(name: str, key: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(blocks[name])).alias(name)
+
+    def every(name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks[name] - 1).cast("long"))).alias(name)
+
+    nothing = F.lit(None).cast("long")
+    # Three kinds of rows meet in a pair of blocks: users, items, and pairs to leave out.
+    rows = user_vectors.select(block("_ub", "id"), every("_ib"), F.col("id").cast("long").alias("u"), nothing.alias("i"), "features")
+    rows = rows.unionByName(item_vectors.select(
+        every("_ub"), block("_ib", "id"), nothing.alias("u"), F.col("id").cast("long").alias("i"), "features"))
+    rows = rows.unionByName(rated.join(users, user, "left_semi").select(user, item).distinct().select(
+        block("_ub", user), block("_ib", item), F.col(user).alias("u"), F.col(item).alias("i"),
+        F.lit(None).cast("array<float>").alias("features")))
+
+    def best(group: pd.DataFrame) -> pd.DataFrame:
+        owners, goods = group[group["i"].isna()], group[group["u"].isna()]
+        seen = group[group["u"].notna() & group["i"].notna()]
+        if owners.empty or goods.empty:
+            return pd.DataFrame({"u": [], "i": [], "predicted": []})
+        scores = (np.stack(owners["features"]).astype("f8") @ np.stack(goods["features"]).astype("f8").T).astype("f4")
+        row, column = pd.Index(owners["u"]).get_indexer(seen["u"]), pd.Index(goods["i"]).get_indexer(seen["i"])
+        known = (row >= 0) & (column >= 0)
+        scores[row[known], column[known]] = -np.inf
+        last = np.partition(scores, -n, axis=1)[:, -n, None] if scores.shape[1] > n else -np.inf
+        row, column = np.nonzero((scores >= last) & (scores > -np.inf))
+        return pd.DataFrame({"u": owners["u"].to_numpy()[row], "i": goods["i"].to_numpy()[column], "predicted": scores[row, column]})
+
+    found = rows.groupBy("_ub", "_ib").applyInPandas(best, "u long, i long, predicted double")
+    return top_k_per_group(found.toDF(user, item, "predicted"), [user], [F.desc("predicted"), F.asc(item)], n)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meridian.functions.hashing import uniform_hash
 from meridian.operators import recommend as rc
-from meridian.operators.ranking import top_k_per_group
 from meridian.sources.tables import read_table
 
 MIN_RATINGS = 25
@@ -63,12 +62,8 @@ def business_recommendations(spark: SparkSession, base: str, n: int = TOP_N,
     ratings = _ratings(spark, base)
     model = rc.train_recommender(ratings)
     stats = rc.item_rating_stats(ratings)
-    businesses = read_table(spark, base, "businesses").select("business_id", "name")
-    eligible = businesses.join(stats.where(F.col("n_ratings") >= min_ratings), "business_id")
-    known_users = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"))
-    users = _requesting_users(spark, base).join(known_users, "user_id", "left_semi")
-    rated = ratings.select("user_id", "business_id").distinct()
-    candidates = rc.unrated_pairs(users, eligible.select("business_id"), rated)
-    scored = rc.predict_pairs(model, candidates).join(eligible, "business_id")
-    ranked = top_k_per_group(scored, ["user_id"], [F.desc("predicted"), F.asc("business_id")], n)
-    return ranked.select("user_id", "rank", "business_id", "name", "predicted", "n_ratings")
+    # One name for each business, also where its row is repeated.
+    names = read_table(spark, base, "businesses").groupBy("business_id").agg(F.min("name").alias("name"))
+    eligible = names.join(stats.where(F.col("n_ratings") >= min_ratings), "business_id")
+    best = rc.best_unrated(model, _requesting_users(spark, base), eligible, ratings, n)
+    return best.join(eligible, "business_id").select("user_id", "rank", "business_id", "name", "predicted", "n_ratings")

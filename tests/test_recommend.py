@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from meridian.operators.recommend import unrated_pairs
+from meridian.operators.recommend import best_unrated, predict_pairs, train_recommender, unrated_pairs
 from meridian.plans.recommend import business_recommendations
 from meridian.sources.tables import read_table
 from tests.conftest import data_root
@@ -35,3 +35,19 @@ def test_recommendations_follow_rules(spark):
         preds = [x["predicted"] for x in user_rows["r"]]
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
         assert preds == sorted(preds, reverse=True)
+
+
+def test_best_unrated_equals_scoring_every_pair(spark):
+    ratings = spark.createDataFrame([(u, b, float((u * 7 + b * 3) % 5 + 1)) for u in range(30) for b in range(100, 140)
+                                     if (u + b) % 3 == 0], "user_id long, business_id long, stars double")
+    model = train_recommender(ratings, rank=3, max_iter=3)
+    users = spark.createDataFrame([(u,) for u in [*range(0, 30, 2), 0, 999]], "user_id long")  # one repeated, one unknown
+    items = spark.createDataFrame([(b,) for b in range(105, 150)], "business_id long")
+    pairs = predict_pairs(model, unrated_pairs(users, items, ratings)).collect()
+    want = {}
+    for u in {r.user_id for r in pairs}:
+        best = sorted((-r.predicted, r.business_id) for r in pairs if r.user_id == u)[:4]
+        want |= {(u, rank): (b, round(-p, 4)) for rank, (p, b) in enumerate(best, 1)}
+    found = best_unrated(model, users, items, ratings, 4, users_per_block=4, items_per_block=9).collect()
+    assert {(r.user_id, r["rank"]): (r.business_id, round(r.predicted, 4)) for r in found} == want
+    assert len(found) == len(want) == 15 * 4
