@@ -8,9 +8,9 @@
   overwrites itself, and are summed when read.
 * ``time_window_counts`` counts words per event-time window and drops messages
   created more than the allowed lateness before the newest earlier message.
-  The running maximum is carried across micro-batches in a small progress table
-  and computed within a batch with range buckets, so the result does not depend
-  on where batch boundaries fall.
+  The running maximum and the counts of open windows are carried from batch to
+  batch, so the result does not depend on where batch boundaries fall.  A window
+  is emitted once, when the newest message is past its end by the lateness.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ COUNT_WINDOW = 200
 TIME_WINDOW = "5 minutes"
 LATENESS_SECONDS = 600
 TOP_WORDS = 300
+WINDOW_COUNTS = "window_start timestamp, window_end timestamp, word string, n long"
 
 BODY_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
@@ -146,29 +147,33 @@ def total_counts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFra
 
 
 def _time_window_batch(df: DataFrame, batch_id: int, sink: str, lateness: int, window: str) -> None:
+    """Count one micro-batch, emit the windows that no later message can reach and carry on the others.
+
+    All outputs are written under the batch's id, so a replayed batch overwrites its own.
+    """
     spark = df.sparkSession
-    progress_dir = f"{sink}/progress"
-    previous = None
-    try:
-        done = spark.read.parquet(progress_dir).where(F.col("batch_id") < batch_id)
-        previous = done.agg(F.max("max_created_at")).first()[0]
-    except Exception as error:  # no progress written yet
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
-            raise
+    previous, carried = None, None
+    if batch_id:  # batches are numbered from 0 without gaps
+        previous = spark.read.schema("max_created_at timestamp").parquet(f"{sink}/progress/batch_id={batch_id - 1}").first()[0]
+        carried = spark.read.schema(WINDOW_COUNTS).parquet(f"{sink}/open/batch_id={batch_id - 1}")
     rows = df.select("seq", "text", "created_at").where(F.col("created_at").isNotNull()).persist()
     ranked = running_max_before(rows, "seq", "created_at")
     newest = F.greatest(F.col("max_before"), F.lit(previous).cast("timestamp")) if previous else F.col("max_before")
     late = F.col("created_at") < newest - F.make_interval(secs=F.lit(lateness))
     _write_batch(ranked.where(late).select("seq", "created_at", newest.alias("newest_earlier")), f"{sink}/late", batch_id)
     kept = ranked.where(~F.coalesce(late, F.lit(False)))
-    counts = (kept.select(F.window("created_at", window).start.alias("window_start"),
-                          F.explode(feed_words(F.col("text"))).alias("word"))
-              .groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n")))
-    _write_batch(counts, f"{sink}/counts", batch_id)
+    words = kept.select(F.window("created_at", window).alias("w"), F.explode(feed_words(F.col("text"))).alias("word"))
+    counts = words.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", F.lit(1).alias("n"))
+    if carried is not None:
+        counts = carried.unionByName(counts)
+    counts = counts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n")).persist()
     batch_max = rows.agg(F.max("created_at")).first()[0]
     newest_seen = max([t for t in (previous, batch_max) if t is not None], default=None)
-    spark.createDataFrame([(newest_seen,)], "max_created_at timestamp").write.mode("overwrite").parquet(
-        f"{progress_dir}/batch_id={batch_id}")
+    closed = F.col("window_end") <= F.lit(newest_seen).cast("timestamp") - F.make_interval(secs=F.lit(lateness))
+    _write_batch(counts.where(closed), f"{sink}/closed", batch_id)
+    _write_batch(counts.where(~F.coalesce(closed, F.lit(False))), f"{sink}/open", batch_id)
+    _write_batch(spark.createDataFrame([(newest_seen,)], "max_created_at timestamp"), f"{sink}/progress", batch_id)
+    counts.unpersist()
     rows.unpersist()
 
 
@@ -188,9 +193,15 @@ def late_messages(spark: SparkSession, sink: str) -> DataFrame:
     return late.select("seq", "created_at", "newest_earlier", behind.alias("behind_seconds"))
 
 
+def closed_windows(spark: SparkSession, sink: str) -> DataFrame:
+    """Final counts of the windows emitted so far; each appears once, in the batch that closed it."""
+    return spark.read.schema(WINDOW_COUNTS).parquet(f"{sink}/closed").drop("batch_id")
+
+
 def time_window_results(spark: SparkSession, sink: str) -> DataFrame:
-    """Final per-window counts (sum of per-batch counts) with a ``closed`` flag for finished windows."""
-    counts = spark.read.parquet(f"{sink}/counts").groupBy("window_start", "word").agg(F.sum("n").alias("n"))
-    newest = spark.read.parquet(f"{sink}/progress").agg(F.max("max_created_at")).first()[0]
-    return counts.withColumn("closed", F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
-                             >= F.col("window_start") + F.expr("INTERVAL 5 MINUTES"))
+    """Counts of all windows, with ``closed`` false for those that later messages could still change."""
+    still_open = spark.read.schema(f"{WINDOW_COUNTS}, batch_id long").parquet(f"{sink}/open")
+    last = still_open.join(spark.read.schema("max_created_at timestamp, batch_id long").parquet(f"{sink}/progress")
+                           .agg(F.max("batch_id").alias("batch_id")), "batch_id").drop("batch_id")
+    return closed_windows(spark, sink).withColumn("closed", F.lit(True)).unionByName(
+        last.withColumn("closed", F.lit(False)))

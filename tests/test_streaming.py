@@ -102,6 +102,11 @@ def test_time_windows_restart_equals_brute_force(spark, ingested):
     batch = {(r["window_start"], r["word"]): r["n"] for r in fs.word_counts(windows, ["window_start"]).collect()}
     assert len(kept.collect()) < len(rows)
     assert streamed == batch
+    # Windows are emitted once, as soon as the newest message is ten minutes past their end.
+    end = max(r[1] for r in rows if r[1]) - datetime.timedelta(minutes=15)
+    closed = [(r["window_start"], r["word"]) for r in fs.closed_windows(spark, out).collect()]
+    assert sorted(closed) == sorted(k for k in batch if k[0] <= end)
+    assert len({r["batch_id"] for r in spark.read.parquet(f"{out}/closed").select("batch_id").distinct().collect()}) > 1
 
 
 def test_rating_updates_restart_equals_batch(spark):
