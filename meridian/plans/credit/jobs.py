@@ -29,7 +29,7 @@ COLUMNS = ["row_id", LABEL] + ["revolving_utilization", "age", "times_30_59_late
 FOREST_TREES = list(range(1, 20))
 BOOSTED_TREES = list(range(30, 60))
 BOOSTED_DEPTHS = [1, 2, 3, 4, 5]
-FOREST_DEPTH = 3
+FOREST_DEPTH = 4
 
 __all__ = ["applicant_dedup", "applicant_profile", "applicant_segment_profile", "applicant_split",
            "applicant_class_rate", "credit_training_table", "credit_forest_model", "credit_boosted_model",
@@ -111,8 +111,7 @@ def _fit_and_score(data: DataFrame, kind: str, n_trees: int, depth: int):
 
 def credit_forest_model(spark: SparkSession, base: str) -> DataFrame:
     data = _prepared(spark, base)
-    best, _ = md.tree_count_search(data.where(F.col("split") == "train"), "forest", FOREST_TREES, [FOREST_DEPTH],
-                                   one_se_more_trees=True)
+    best, _ = md.tree_count_search(data.where(F.col("split") == "train"), "forest", FOREST_TREES, [FOREST_DEPTH])
     _, scored = _fit_and_score(data, "forest", best["n_trees"], FOREST_DEPTH)
     return scored.select("row_id", "label", "score", F.lit(best["n_trees"]).cast("int").alias("n_trees"))
 
@@ -142,7 +141,7 @@ def fit_credit_model(spark: SparkSession, base: str) -> tuple[dict, object, Data
     """Search both ensembles on training rows, refit the better one and score test rows."""
     data = _prepared(spark, base)
     train = data.where(F.col("split") == "train")
-    forest, _ = md.tree_count_search(train, "forest", FOREST_TREES, [FOREST_DEPTH], one_se_more_trees=True)
+    forest, _ = md.tree_count_search(train, "forest", FOREST_TREES, [FOREST_DEPTH])
     forest["kind"], forest["depth"] = "forest", FOREST_DEPTH
     boosted, _ = md.tree_count_search(train, "boosted", BOOSTED_TREES, BOOSTED_DEPTHS)
     boosted["kind"] = "boosted"
