@@ -5,7 +5,8 @@ Each block of vectors posts these ranks in one inverted file per pivot.  A query
 the files of its own nearest pivots, ranks the block by footrule distance (the summed
 rank differences), and the nearest share of the block is reranked by exact inner
 product.  Every vector is indexed; only the pivots are a sample, at most
-``PIVOTS`` of ``PIVOT_SAMPLE`` vectors drawn by a hash of their ids.
+``PIVOTS`` of ``PIVOT_SAMPLE`` vectors drawn by a hash of their ids.  The longest vectors
+of a block are reranked for every query, as they can win at almost any angle.
 
 Nearness is the largest inner product.  Vectors are lifted by one coordinate that evens
 out their lengths, after which the nearest by angle has the largest inner product.
@@ -29,7 +30,7 @@ from meridian.sources.tables import read_table
 NEAREST = 20
 PIVOTS, ASKED_PIVOTS = 128, 96
 PIVOT_SAMPLE, ALMOST_EQUAL = 2048, 0.9
-RERANKED_SHARE, RERANKED_LEAST = 0.2, 512
+RERANKED_SHARE, RERANKED_LEAST, RERANKED_LONGEST = 0.2, 512, 64
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
 
 
@@ -50,12 +51,18 @@ def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 
 def spread_pivots(sample: np.ndarray) -> np.ndarray:
-    """Up to ``PIVOTS`` of the unit vectors, none almost equal to another: a crowd of pivots would outweigh the rest."""
-    chosen = sample[:1]
-    for vector in sample[1:]:
-        if len(chosen) < PIVOTS and (chosen @ vector).max() < ALMOST_EQUAL:
-            chosen = np.vstack([chosen, vector])
-    return chosen
+    """``PIVOTS`` of the vectors, or all of fewer.
+
+    Those that point almost the same way as one before them come last: a crowd of pivots
+    would outweigh the rest.  Lengths don't count, so a very long vector crowds out no other.
+    """
+    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    apart, crowd = [0], []
+    for row in range(1, len(sample)):
+        if len(apart) == PIVOTS:
+            break
+        (apart if (directions[apart] @ directions[row]).max() < ALMOST_EQUAL else crowd).append(row)
+    return sample[(apart + crowd)[:PIVOTS]]
 
 
 def pivot_order(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -77,11 +84,13 @@ def search_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids:
     flat = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1)
     asked = pivot_order(flat, pivots)[:, :ASKED_PIVOTS]
     wanted = np.arange(asked.shape[1], dtype=np.uint8)[:, None]
-    reranked = min(len(ids), max(RERANKED_LEAST, int(len(ids) * RERANKED_SHARE)))
+    reranked = min(len(ids), max(RERANKED_LEAST, int(len(ids) * RERANKED_SHARE)) + RERANKED_LONGEST)
+    long = np.argsort(-(vectors**2).sum(axis=1), kind="stable")[:RERANKED_LONGEST]
     rows, found, scores = [], [], []
     for row, (query, pivot) in enumerate(zip(queries, asked, strict=True)):
         ranks = files[pivot]
         footrule = (np.maximum(ranks, wanted) - np.minimum(ranks, wanted)).sum(axis=0, dtype=np.uint16)
+        footrule[long] = 0
         # Vectors are in id order, so adding the place breaks ties towards the smaller id.
         near = np.argpartition(footrule * np.int64(len(ids)) + np.arange(len(ids)), reranked - 1)[:reranked]
         near = near[ids[near] != own[row]]
@@ -103,7 +112,7 @@ def nearest(df: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
         return empty
     apart = top_k_per_group(vectors, ["embedding"], [F.col("vec_id")], k + 1, "copy").persist()
     sample = apart.where("copy = 1").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).collect()
-    pivots = spread_pivots(lifted(np.array([r.embedding for r in sample], np.float64), longest))
+    pivots = lifted(spread_pivots(np.array([r.embedding for r in sample], np.float64)), longest)
 
     queries = vectors.where(is_query)
     blocks, parts = -(-n // BLOCK_VECTORS), max(1, -(-queries.count() // BLOCK_QUERIES))

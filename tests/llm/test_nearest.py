@@ -42,6 +42,16 @@ def test_recall_of_uneven_lengths_and_blocks(spark, monkeypatch, even):
     assert np.mean([len({i for i, _ in truth[q]} & {i for i, _ in found[q]}) / 20 for q in truth]) >= 0.9
 
 
+@pytest.mark.parametrize(("count", "times"), [(1, 4), (20, 10)])
+def test_recall_with_a_few_very_long_vectors(spark, count, times):
+    vectors = np.random.default_rng(2).standard_normal((6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1:1 + count] *= times
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    truth, found = brute_force(rows, 20), searched(spark, rows)
+    assert np.mean([len({i for i, _ in truth[q]} & {i for i, _ in found[q]}) / 20 for q in truth]) >= 0.9
+
+
 def test_copies_ties_and_unusable_rows(spark):
     same = [(i, [1.0, 0.0]) for i in range(60)]
     odd = [(100, None), (120, [0.0, 0.0]), (101, [float("nan"), 1.0]), (102, [None, 1.0]), (140, [1.0]), (None, [1.0, 1.0])]
