@@ -4,10 +4,11 @@ Markup is stripped into lines, one for each block element.  Text lengths are sum
 over sliding windows of lines; a surge from nothing opens a stretch of text and a dive
 back to nothing closes it, and the stretch with the most text is the article.
 
-Lines that are no article text count as empty lines in that distribution: menus,
-headers, footers, sidebars, notices, adverts, forms, reader comments, blocks made of
-links, and, on pages that mark their article or main part, everything outside it.
-Boilerplate inside a marked article is left out without tearing the article apart.
+Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left
+out beforehand, so they tear no article apart.  On pages that mark their article or main
+part, everything outside it counts as empty lines in that distribution.  On other pages
+blocks made of links do, unless the text before and after them lies in one element.  A
+paragraph or list item is judged with its neighbours, so one that is mostly a link stays.
 
 Null, empty and text-free pages give an empty text; cut-off pages give what they hold.
 Other columns stay as they are, and repeated rows get equal results.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,10 @@ WINDOW_LINES = 3
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
+PARAGRAPHS = frozenset("p li dt dd h1 h2 h3 h4 h5 h6 blockquote".split())
+LISTS = frozenset("ul ol dl".split())
 ARTICLE = frozenset(["article", "main"])
+IN_HEAD = frozenset("base link meta title style script noscript template".split())
 UNREAD = frozenset("head title script style noscript template iframe object svg math canvas audio video".split())
 BOILERPLATE = frozenset("nav footer aside form button select textarea dialog menu".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
@@ -42,13 +47,34 @@ BOILERPLATE_NAME = re.compile(
     r"pager|widget|toolbar|skip-?link)(?:[-_].*)?", re.IGNORECASE)
 
 
+class Element(NamedTuple):
+    """An open element: ``section`` and ``group`` number the innermost element around its children, without and with lists."""
+
+    tag: str = ""
+    kind: str = ""
+    section: int = 0
+    group: int = 0
+    flow: int = 0  # section that its own lines belong to
+    block: int = 0  # group that its own lines are judged with, 0 if each stands alone
+
+
+class Line(NamedTuple):
+    text: str
+    linked: int
+    article: bool
+    boilerplate: bool
+    flow: int
+    block: int
+
+
 class LineReader(HTMLParser):
-    """Collects ``(text, linked characters, in article, boilerplate)`` lines of one page."""
+    """Collects the lines of one page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, str]] = []
+        self.lines: list[Line] = []
+        self.open: list[Element] = []
+        self.elements = 0
         self.parts: list[str] = []
         self.linked = 0
         self.counts = dict.fromkeys(("article", "unread", "boilerplate", "link"), 0)
@@ -73,29 +99,46 @@ class LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.linked, self.counts["article"] > 0, self.counts["boilerplate"] > 0))
+            around = self.open[-1] if self.open else Element()
+            self.lines.append(Line(text, self.linked, self.counts["article"] > 0, self.counts["boilerplate"] > 0,
+                                   around.flow, around.block or -len(self.lines) - 1))
         self.parts, self.linked = [], 0
 
+    def _element(self, tag: str, kind: str) -> Element:
+        around = self.open[-1] if self.open else Element()
+        if tag in INLINE:
+            return around._replace(tag=tag, kind=kind)
+        if tag in PARAGRAPHS:
+            return Element(tag, kind, around.section, around.group, around.section, around.group)
+        self.elements += 1
+        return Element(tag, kind, around.section if tag in LISTS else self.elements, self.elements, around.section)
+
+    def _leave_head(self, tag: str = "") -> None:
+        """Close a head without an end tag once something stands in it that belongs to the body."""
+        if tag == "body" or self.open and self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close_to(next((i for i, e in enumerate(self.open) if e.tag == "head"), len(self.open)))
+
     def _close_to(self, depth: int) -> None:
-        for _, kind in self.open[depth:]:
-            if kind:
-                self.counts[kind] -= 1
+        for element in self.open[depth:]:
+            if element.kind:
+                self.counts[element.kind] -= 1
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE and tag != "br":
             self._end_line()
+        self._leave_head(tag)
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
         if tag in ARTICLE and not self.counts["article"] and (self.counts["boilerplate"] or self.counts["link"]):
             # An article never lies in an advert or a menu: the element around it was left unclosed.
-            self._close_to(next(i for i, (_, kind) in enumerate(self.open) if kind in ("boilerplate", "link")))
+            self._close_to(next(i for i, e in enumerate(self.open) if e.kind in ("boilerplate", "link")))
         kind = self._kind(tag, attrs)
         if kind:
             self.counts[kind] += 1
-        self.open.append((tag, kind))
+        self.open.append(self._element(tag, kind))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -106,13 +149,15 @@ class LineReader(HTMLParser):
         if tag not in INLINE:
             self._end_line()
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 self._close_to(depth)
                 return
-            if tag in INLINE and self.open[depth][0] not in INLINE:
+            if tag in INLINE and self.open[depth].tag not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if not self.counts["unread"]:
             self.parts.append(data)
             if self.counts["link"]:
@@ -134,17 +179,31 @@ def densest_stretch(lengths: np.ndarray, window: int = WINDOW_LINES) -> tuple[in
     return int(surges[best]), int(dives[best])
 
 
+def outside_links(lines: list[Line]) -> list[str]:
+    """The texts of the lines; blocks made of links are empty lines, or left out between lines of one element."""
+    surplus: dict[int, int] = {}
+    for line in lines:
+        surplus[line.block] = surplus.get(line.block, 0) + 2 * line.linked - len(line.text)
+    texts, skipped, flow = [], 0, None
+    for line in lines:
+        if surplus[line.block] > 0:
+            skipped += 1
+            continue
+        if line.flow != flow:
+            texts += [""] * skipped
+        texts.append(line.text)
+        skipped, flow = 0, line.flow
+    return texts
+
+
 def main_text(html: str | None, window: int = WINDOW_LINES) -> str:
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
-    marked = any(article for _, _, article, _ in reader.lines)
-    lines = []
-    for text, linked, article, boilerplate in reader.lines:
-        if marked and article and boilerplate:
-            continue
-        empty = not article if marked else boilerplate or 2 * linked > len(text)
-        lines.append("" if empty else text)
+    if any(line.article for line in reader.lines):
+        lines = [line.text if line.article else "" for line in reader.lines if not (line.article and line.boilerplate)]
+    else:
+        lines = outside_links([line for line in reader.lines if not line.boilerplate])
     first, end = densest_stretch(np.array([len(line) for line in lines], "i8"), window)
     return "\n".join(filter(None, lines[first:end]))
 

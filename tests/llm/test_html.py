@@ -19,6 +19,14 @@ PAGES = {
                                    "<section id='comments'><p>Nice read!</p></section></main>", f"{TEXT}\nThird."),
     "plain blocks": (f"<div id='menu'>Home</div>{MENU}<div>{BODY}</div><form>Name <input></form>"
                      "<div class='footer'>End</div>", TEXT),
+    "advert and form inside plain text": (f"<div>{BODY}<div class='ad'><p>Buy.<p>Now.<p>Here.</div><form><p>Name<p>Mail<p>Go</form>"
+                                          "<p>Third.</p></div>", f"{TEXT}\nThird."),
+    "links inside plain text": (f"<ul><li><a>Home</a><li><a>News</a><li><a>Shop</a></ul><div>{BODY}<ul><li><a>See</a><li><a>This</a>"
+                                "<li><a>Too</a></ul><p>By <a>Somebody Else</a></p><ol><li>Some longer item<li><a>Linked</a></ol></div>"
+                                "<div><a>Up</a></div><div><a>Top</a></div><div><a>Map</a></div><div>End</div>",
+                                f"{TEXT}\nBy Somebody Else\nSome longer item\nLinked"),
+    "head without end": (f"<html><head><meta charset='utf-8'><title>T</title><style>p {{}}</style><body>{BODY}</body></html>", TEXT),
+    "neither head end nor body": (f"<head><title>T</title><noscript><p>Off</p></noscript>\n<div>{BODY}</div>", TEXT),
     "unclosed inline": ("<article><p><b>One.<br><p>Two.</p></article><footer>F</footer>", "One.\nTwo."),
     "cut off": ("<article><p>One &am", "One &am"),
     "no text": ("<html><script>x</script></html>", ""),
