@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meridian.llm.bits import bit_table, may_match
 from meridian.llm.words import ODD, mixed, window_hashes, word_hashes
 from meridian.operators.components import connected_components
 from meridian.session import work_dir
@@ -64,7 +65,7 @@ def shingle_sets(texts: list[str | None], size: int = SHINGLE_WORDS) -> list[np.
 
 
 def signatures(docs: DataFrame, trees: int, depth: int) -> DataFrame:
-    """``doc_id, digest, n_shingles, nodes``: a digest of the shingle set and the trie node of each tree."""
+    """``doc_id, text_key, digest, n_shingles, nodes``: hash of the text, digest of its shingle set, trie node of each tree."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,14 +82,14 @@ def signatures(docs: DataFrame, trees: int, depth: int) -> DataFrame:
                         node = mixed(node * ODD[0] + low)
                     nodes[:, tree] = node
                 yield pa.RecordBatch.from_arrays(
-                    [rows["doc_id"], pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
+                    [rows["doc_id"], rows["text_key"], pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets]),
                      pa.array(sizes), pa.ListArray.from_arrays(
                          pa.array(np.arange(0, nodes.size + 1, trees), pa.int32()), nodes.view("i8").ravel())],
-                    names=["doc_id", "digest", "n_shingles", "nodes"])
+                    names=["doc_id", "text_key", "digest", "n_shingles", "nodes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, f"doc_id {kind}, digest binary, n_shingles long, nodes array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
+        sign, f"doc_id {kind}, text_key long, digest binary, n_shingles long, nodes array<long>")
 
 
 def candidate_groups(classes: DataFrame) -> DataFrame:
@@ -171,12 +172,8 @@ def verified(dealt: DataFrame, threshold: float) -> DataFrame:
         verify, f"class {kind}, tie {kind}, links long")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, class_id, links, copies`` for every row.
-
-    ``class_id`` is the smallest document id among all texts tied by links, ``links`` counts
-    the different texts at or over the threshold, ``copies`` the rows with an equal shingle set.
-    """
+def classified(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``near_duplicates`` with ``text_key, digest``, the hashes of each row's text and shingle set."""
     spark = docs.sparkSession
     path = work_dir(spark, "signatures")
     signatures(docs, TREES, prefix_length(threshold)).write.parquet(path)
@@ -192,17 +189,39 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     tied = connected_components(links, "class", "tie").withColumnRenamed("node", "class")
     counted = links.groupBy("class").agg(F.sum("links").alias("links")).join(tied, "class")
     named = classes.join(counted, "class", "left")
-    return signed.select("doc_id", "digest").join(named, "digest").select(
-        "doc_id", F.coalesce("component", "class").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "copies")
+    return signed.select("doc_id", "text_key", "digest").join(named, "digest").select(
+        "doc_id", "text_key", "digest", F.coalesce("component", "class").alias("class_id"), F.coalesce("links", F.lit(0)).alias("links"), "copies")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``doc_id, class_id, links, copies`` for every row.
+
+    ``class_id`` is the smallest document id among all texts tied by links, ``links`` counts
+    the different texts at or over the threshold, ``copies`` the rows with an equal shingle set.
+    """
+    return classified(docs, threshold).drop("text_key", "digest")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates, and of each class the one with the smallest id."""
-    found = near_duplicates(docs.select("doc_id", "text"))
-    extra = found.where("doc_id != class_id").select(F.col("doc_id").alias("_extra")).distinct()
-    kept = docs.join(extra, docs["doc_id"] == extra["_extra"], "left_anti")
-    repeated = found.where("doc_id = class_id and copies > 1").groupBy("doc_id").count().where("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id"])
+    """The documents without near duplicates, and of each class the one with the smallest id.
+
+    Of rows that share both their id and their shingle set one stays.  Rows without an id all stay,
+    and so do different texts that share an id.
+    """
+    found = classified(docs.select("doc_id", "text"))
+    same = found.where("doc_id = class_id and copies > 1").groupBy("doc_id", "digest").agg(
+        F.count("*").alias("n"), F.min("text_key").alias("kept"), F.collect_set("text_key").alias("keys")).where("n > 1")
+    repeated = same.select("doc_id", "kept", F.explode("keys").alias("text_key")).checkpoint()
+    extra = found.where("doc_id != class_id").select("doc_id", "text_key").distinct().union(
+        repeated.select("doc_id", "text_key")).toDF("_extra", "_extra_key")
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    single = keyed.join(extra, (F.col("doc_id") == F.col("_extra")) & (F.col("_key") == F.col("_extra_key")), "left_anti")
+    # Few rows are repeated: most others are dropped where they are read, not shuffled to the join.
+    wanted = repeated.where("text_key = kept").select(F.col("doc_id").alias("_extra"), F.col("kept").alias("_extra_key"))
+    both = F.xxhash64("doc_id", "_key")
+    near = keyed.where(may_match(bit_table(wanted.select(F.xxhash64("_extra", "_extra_key").alias("key")), "key"), both))
+    again = near.join(wanted, (F.col("doc_id") == F.col("_extra")) & (F.col("_key") == F.col("_extra_key")), "left_semi")
+    return single.union(again.dropDuplicates(["doc_id", "_key"])).drop("_key")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

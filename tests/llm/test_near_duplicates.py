@@ -64,5 +64,14 @@ def test_repeated_rows_and_empty_table(spark):
     assert nd.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_only_equal_texts_of_one_id_are_repeats(spark):
+    rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (1, "A b c d e f g!"), (None, "one text here"), (None, "another text there"),
+            (None, "another text there"), (2, "first of two texts"), (2, "quite unlike the other"), (3, "quite unlike the other"),
+            (4, "a b c d e f g"), (4, "only this row has these words")]
+    kept = nd.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(r.doc_id for r in kept) == {1: 1, None: 3, 2: 2, 4: 1}
+    assert {r.text for r in kept if r.doc_id == 4} == {"only this row has these words"}
+
+
 def test_prefix_shrinks_with_the_threshold():
     assert nd.prefix_length(0.95) > nd.prefix_length(0.8) > nd.prefix_length(0.5)
