@@ -1,12 +1,15 @@
 """Vectorised word hashing: 64-bit hashes of all words of many texts in a few array passes.
 
-A word is a run of letters, digits and non-ASCII characters, compared in lower case.
+A word is a run of letters, digits and non-ASCII characters other than spaces and
+punctuation, compared in lower case.  In scripts that put no spaces between words, such as
+Chinese, Japanese and Thai, each character is a word.
 Texts are processed in slabs cut between words, so a very long text needs no more
 memory than many short ones, and no text is cut short.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,6 +21,30 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _VALUES = np.where(_WORD, _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))
+BREAK, ALONE = 1, 2
+# Thai and Lao, Myanmar, Khmer, Tai scripts, kana, Bopomofo and Han.
+UNSPACED = ((0xE01, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
+            (0x3021, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA9E0, 0xA9FF),
+            (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF))
+_KIND = np.zeros(0x110000, np.uint8)
+for _first, _last in UNSPACED:
+    _KIND[_first:_last + 1] = ALONE
+# Next line and zero-width space are no spaces by category, yet they end words.
+_KIND[[0x85, 0x200B, *(c for c in range(128, 0x20000) if unicodedata.category(chr(c))[0] in "ZP")]] = BREAK
+
+
+def spaced(text: str) -> str:
+    """The text in lower case with plain spaces wherever a word ends at a non-ASCII character."""
+    text = text.lower()
+    if text.isascii():
+        return text
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kind = _KIND[codes]
+    codes = np.where(kind == BREAK, np.uint32(32), codes)
+    alone = np.flatnonzero(kind == ALONE)
+    if len(alone):
+        codes = np.insert(codes, np.concatenate([alone, alone + 1]), 32)
+    return codes.tobytes().decode("utf-32-le", "surrogatepass")
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -42,7 +69,7 @@ def _slab_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the index of its first word, ending with the total."""
-    encoded = [(t or "").lower().encode("utf-8", "replace") + b" " for t in texts]
+    encoded = [spaced(t or "").encode("utf-8", "replace") + b" " for t in texts]
     data = np.frombuffer(b"".join(encoded), np.uint8)
     hashes, starts, at = [], [], 0
     while at < len(data):

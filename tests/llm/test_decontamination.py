@@ -27,6 +27,22 @@ def test_hashes_follow_words(monkeypatch):
     assert len(set(names.values())) == len(names)
 
 
+def test_words_end_at_unicode_spaces_and_in_unspaced_scripts():
+    same = [("mot\u00a0: « l’été »—fin", "mot : l'été fin"), ("你好，世界。", "你 好 世 界"), ("テスト・です", "テ ス ト で す"),
+            ("ab漢cd\u3000x", "ab 漢 cd x"), ("한국어 말", "한국어, 말"), ("😀 a", "😀\u2003a")]
+    for text, plain in same:
+        hashes, first = w.word_hashes([text, plain])
+        assert list(hashes[:first[1]]) == list(hashes[first[1]:]) and first[1] == len(re.findall(r"[^\s,:']+", plain))
+
+
+def test_leak_in_chinese_text_is_found(spark):
+    rng = random.Random(8)
+    item, before, after = ("".join(chr(rng.randrange(0x4e00, 0x9000)) for _ in range(20)) for _ in range(3))
+    docs = spark.createDataFrame([(1, f"{before}，{item}。{after}"), (2, before + after)], "doc_id long, text string")
+    tests = spark.createDataFrame([(5, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in contaminated(docs, tests).collect()] == [(1, 5)]
+
+
 def test_leaks_are_found_and_clean_texts_stay(spark):
     rng = random.Random(3)
     items = [made_up_text(rng, 20) for _ in range(30)]
