@@ -20,7 +20,7 @@ ODD = _RANDOM.integers(0, 1 << 63, 4096, dtype=np.uint64) * np.uint64(2) + np.ui
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
-_VALUES = np.where(_WORD, _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))
+_VALUES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
 BREAK, ALONE = 1, 2
 # Thai and Lao, Myanmar, Khmer, Tai scripts, kana, Bopomofo and Han.
 UNSPACED = ((0xE01, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x3005, 0x3007),
@@ -54,36 +54,39 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def _slab_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and start offsets of the words of one slab."""
-    word = _WORD[data]
+def _slab_words(data: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, start and end offsets of the words of one slab."""
+    word = member[data]
     starts = np.flatnonzero(word & ~np.concatenate([[False], word[:-1]]))
     if not len(starts):
-        return np.zeros(0, np.uint64), starts
+        return np.zeros(0, np.uint64), starts, starts
     ends = np.flatnonzero(word & ~np.concatenate([word[1:], [False]])) + 1
     sizes = ends - starts
     place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     powers = np.cumprod(np.full(sizes.max(), BASE))
-    return mixed(np.add.reduceat(_VALUES[data[word]] * powers[place], np.cumsum(sizes) - sizes)), starts
+    return mixed(np.add.reduceat(_VALUES[data[word]] * powers[place], np.cumsum(sizes) - sizes)), starts, ends
 
 
-def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the index of its first word, ending with the total."""
-    encoded = [spaced(t or "").encode("utf-8", "replace") + b" " for t in texts]
-    data = np.frombuffer(b"".join(encoded), np.uint8)
-    hashes, starts, at = [], [], 0
+def hashed_runs(data: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, start and end offsets of all runs of bytes for which the 256-entry table ``member`` is true."""
+    found, at = [(np.zeros(0, np.uint64), np.zeros(0, "i8"), np.zeros(0, "i8"))], 0
     while at < len(data):
         end = min(at + SLAB_BYTES, len(data))
-        while end < len(data) and _WORD[data[end]]:
+        while end < len(data) and member[data[end]]:
             end += 1
-        found, offsets = _slab_words(data[at:end])
-        hashes.append(found)
-        starts.append(offsets + at)
+        hashes, starts, ends = _slab_words(data[at:end], member)
+        found.append((hashes, starts + at, ends + at))
         at = end
+    hashes, starts, ends = map(np.concatenate, zip(*found, strict=True))
+    return hashes, starts, ends
+
+
+def word_hashes(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the index of its first word, ending with the total."""
+    encoded = [spaced(t or "").encode("utf-8", "replace") + b" " for t in texts]
+    hashes, starts, _ = hashed_runs(np.frombuffer(b"".join(encoded), np.uint8), _WORD)
     borders = np.concatenate([[0], np.cumsum([len(e) for e in encoded], dtype="i8")])
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(borders), "i8")
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), borders)
+    return hashes, np.searchsorted(starts, borders)
 
 
 def window_hashes(words: np.ndarray, taken: Sequence[int], seed: int = 0) -> np.ndarray:
