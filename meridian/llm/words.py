@@ -10,7 +10,7 @@ memory than many short ones, and no text is cut short.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -54,6 +54,19 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
+def slabs(texts: Iterable[str | None], size: int = SLAB_BYTES) -> Iterator[list[str | None]]:
+    """The texts in lists of about ``size`` characters; a longer text has a list of its own or ends one."""
+    held, total = [], 0
+    for text in texts:
+        held.append(text)
+        total += len(text or "")
+        if total >= size:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def _slab_words(data: np.ndarray, member: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, start and end offsets of the words of one slab."""
     word = member[data]
