@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian.operators.cumulative import numbered, sorted_ranges
+from meridian.session import checkpoint_dir
 from meridian.sources.tables import read_table
 
 FAN_OUT, LEVELS = 3, 4
@@ -47,7 +48,9 @@ def covers(node: Column, place: Column) -> Column:
 
 def ranked_leaves(leaves: DataFrame, group: str, key: str) -> DataFrame:
     """Add ``tree`` (number of the row's group), ``place`` (rank in it by ``key``) and ``size`` (rows in it)."""
-    ranges = sorted_ranges(leaves, [F.col(group).asc_nulls_first(), F.col(key).asc_nulls_first(), F.col("digest")])
+    # Texts are read and hashed once: what follows samples and sorts the digests alone.
+    checkpoint_dir(leaves.sparkSession)
+    ranges = sorted_ranges(leaves.checkpoint(), [F.col(group).asc_nulls_first(), F.col(key).asc_nulls_first(), F.col("digest")])
     runs = ranges.groupBy("_range", F.col(group).alias("_group")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
     same = Window.partitionBy("_group")
     earlier = same.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

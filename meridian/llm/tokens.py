@@ -2,8 +2,9 @@
 
 The ids are those of ``tokenizers`` with the same file.  The merge loop itself
 runs in ``tiktoken``, which reads the same vocabulary as ranks and is several
-times faster; a text that spells one of the file's special tokens goes through
-``tokenizers``, which gives such a string its single id.
+times faster.  Two kinds of text go through ``tokenizers``: those that spell one of the
+file's special tokens, which gets its single id, and those that hold runs of white space
+too long for the other library to split.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import functools
 import json
 import os
 import re
+from contextlib import suppress
 
 import numpy as np
 
@@ -50,10 +52,12 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         text = text or ""
-        if self.special.search(text):
+        ids = None
+        if not self.special.search(text):
+            with suppress(ValueError):  # over about a million spaces in a row
+                ids = self.ranked.encode_to_numpy(text, disallowed_special=())
+        if ids is None:
             ids = self.whole.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.ranked.encode_to_numpy(text, disallowed_special=())
         return np.append(np.asarray(ids, self.type), self.type.type(DOCUMENT_END))
 
 

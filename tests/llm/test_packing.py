@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from meridian.llm.packing import pack
-from meridian.llm.tokens import vocabulary_path
+from meridian.llm.tokens import text_encoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, part int"
 
@@ -37,5 +37,11 @@ def test_pieces_rebuild_every_text_and_fill_sequences(spark):
     assert not expected
 
 
+def test_long_runs_of_white_space():
+    whole, encoder = Tokenizer.from_file(vocabulary_path()), text_encoder(vocabulary_path())
+    for text in (" " * 2_000_000 + "a", "b" + "\n" * 1_500_000 + "c"):
+        assert encoder.encode(text).tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_empty_table_gives_no_pieces(spark):
     assert pack(spark.createDataFrame([], SCHEMA), vocabulary_path()).count() == 0
