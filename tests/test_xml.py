@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from contextlib import contextmanager
 
 from meridian.plans.citations.jobs import clean_citations
 from meridian.plans.maps.jobs import shape_map_elements
@@ -82,6 +83,46 @@ def test_postings(spark):
     assert rows["k2"]["company"] is None and rows["k2"]["posted_at"] is None
 
 
+@contextmanager
+def block_size(spark, size: str):
+    """Let Spark cut files into blocks of this size."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    before = [spark.conf.get(n) for n in names]
+    for n in names:
+        spark.conf.set(n, size)
+    yield
+    for n, value in zip(names, before, strict=True):
+        spark.conf.set(n, value)
+
+
+def test_one_file_is_read_by_many_tasks(spark):
+    # Made-up elements with and without end tags, quoted brackets, a comment and one longer than a block.
+    many = "".join(f"""<node id="{i}" version="1" user='a "b" > {i}'/>
+      <way id="{i}" version="2" user=" é&#10;&lt;way id=" ><nd ref="{i}"/><tag k="a/b" v="x>y"/></way >
+      <!-- <node id="-1"/> --><relation id="{i}" version="3"><tag k="" v="{'long ' * (i % 97 * 20)}"/></relation>""" for i in range(300))
+    path = write(f'<?xml version="1.0"?><osm><bounds minlat="1"/>{many}</osm>', "m.osm")
+    other = write(MAP, "n.osm")
+    with block_size(spark, "4000b"):
+        elements = xml.read_map_elements(spark, [path, other])
+        tasks, rows = elements.rdd.getNumPartitions(), elements.collect()
+    assert tasks > 50 and len(rows) == 904
+    found = {(r["kind"], r["id"]): r for r in rows if r["changeset"] is None}
+    assert len(found) == 900
+    assert found["node", 7]["user"] == 'a "b" > 7' and found["node", 7]["tags"] is None
+    assert found["way", 299]["user"] == " é\n<way id=" and found["way", 299]["node_refs"] == [299]
+    assert found["way", 5]["tags"][0].asDict() == {"k": "a/b", "v": "x>y"}
+    assert found["relation", 96]["tags"][0].asDict() == {"k": "", "v": "long " * 1920}
+
+
+def test_records_of_one_file_are_read_by_many_tasks(spark):
+    records = CITATIONS.split("<Set>")[1].split("</Set>")[0]
+    path = write("<Set>" + records * 100 + "</Set>", "c.xml")
+    with block_size(spark, "4000b"):
+        citations = xml.read_citations(spark, path)
+        tasks, rows = citations.rdd.getNumPartitions(), citations.collect()
+    assert tasks > 10 and len(rows) == 200 and len({str(r) for r in rows}) == 2
+
+
 def test_corpus_tree_and_labeled_lines(spark):
     from meridian.plans.language.jobs import labeled_lines, write_corpus
     from meridian.sources.corpus import read_corpus_tree, read_labeled_lines
