@@ -63,20 +63,23 @@ def feed_count_window_word_counts(spark: SparkSession, base: str, k: int = fs.TO
     return top_k_per_group(counts, ["window"], [F.desc("n"), F.asc("word")], k).select("window", "rank", "word", "n")
 
 
+def judged_messages(spark: SparkSession, base: str) -> str:
+    """Drain the ingested messages through the lateness rule; returns the folder of the judged ones."""
+    messages, folder = run_ingest(spark, base), work_dir(spark, "feed-lateness")
+    fs.judge_lateness(fs.ingested_stream(spark, messages), f"{folder}/messages", f"{folder}/checkpoint").awaitTermination()
+    return f"{folder}/messages"
+
+
 def feed_stream_late_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Messages that the event-time word counts drop as late, to audit the lateness rule."""
-    messages = run_ingest(spark, base)
-    folder = work_dir(spark, "feed-late-messages")
-    fs.time_window_counts(fs.ingested_stream(spark, messages), f"{folder}/sink", f"{folder}/checkpoint").awaitTermination()
-    return fs.late_messages(spark, f"{folder}/sink")
+    """Messages that the event-time word counts leave out as late, to audit the lateness rule."""
+    return fs.late_messages(spark, judged_messages(spark, base))
 
 
 def feed_time_window_word_counts(spark: SparkSession, base: str, k: int = fs.TOP_WORDS) -> DataFrame:
-    messages = run_ingest(spark, base)
     folder = work_dir(spark, "feed-time-windows")
-    query = fs.time_window_counts(fs.ingested_stream(spark, messages), f"{folder}/sink", f"{folder}/checkpoint")
-    query.awaitTermination()
-    counts = fs.time_window_results(spark, f"{folder}/sink")
+    sink, checkpoint = f"{folder}/closed", f"{folder}/checkpoint"
+    fs.time_window_counts(spark, judged_messages(spark, base), sink, checkpoint).awaitTermination()
+    counts = fs.time_window_results(spark, sink, checkpoint)
     return top_k_per_group(counts, ["window_start"], [F.desc("n"), F.asc("word")], k).select(
         "window_start", "rank", "word", "n")
 

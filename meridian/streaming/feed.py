@@ -6,16 +6,17 @@
 * ``count_window_counts`` counts words per window of consecutive delivery offsets.
   Each micro-batch's counts are written under its batch id, so a replayed batch
   overwrites itself, and are summed when read.
-* ``time_window_counts`` counts words per event-time window and drops messages
-  created more than the allowed lateness before the newest earlier message.
-  The running maximum and the counts of open windows are carried from batch to
-  batch, so the result does not depend on where batch boundaries fall.  A window
-  is emitted once, when the newest message is past its end by the lateness.
+* ``judge_lateness`` finds the messages created more than the allowed lateness before the
+  newest earlier message.  It writes all messages with that verdict under their batch id;
+  the newest time so far is read back from there, so batch boundaries don't matter.
+* ``time_window_counts`` counts the words of the others per event-time window.  Spark holds
+  the open windows and emits each once, when the watermark has passed its end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ COUNT_WINDOW = 200
 TIME_WINDOW = "5 minutes"
 LATENESS_SECONDS = 600
 TOP_WORDS = 300
-WINDOW_COUNTS = "window_start timestamp, window_end timestamp, word string, n long"
+JUDGED = "seq long, text string, created_at timestamp, newest_earlier timestamp, late boolean"
+WINDOW_COUNTS = "window_start timestamp, word string, n long"
 
 BODY_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()),
@@ -57,10 +59,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Fields are read one by one, so one of an unexpected type is null and the message stays.
     """
-    body = F.try_parse_json("body")
-    whole = F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$")
-    parsed = messages.select("seq", F.when(whole, body).alias("b"))
-    fields = {f.name: F.try_variant_get("b", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in BODY_SCHEMA}
+    # Parsers ignore what follows a complete value. A second array entry shows that the body ends where its object does.
+    end = F.xxhash64("body")
+    pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), end, F.lit("]")))
+    whole = F.col("body").rlike(r"^\s*\{") & (F.try_variant_get("b", "$[1]", "bigint") == end)
+    parsed = messages.withColumn("b", pair).select("seq", F.when(whole, F.col("b")).alias("b"))
+    fields = {f.name: F.try_variant_get("b", f"$[0].{f.name}", f.dataType.simpleString()).alias(f.name) for f in BODY_SCHEMA}
     micros = F.round(fields["created_at"] * F.lit(1_000_000.0)).cast("bigint")
     return parsed.select("seq", F.col("b").isNotNull().alias("parsed"), fields["text"],
                          F.timestamp_micros(micros).alias("created_at"), fields["geo"], fields["source"])
@@ -146,62 +150,59 @@ def total_counts(spark: SparkSession, sink: str, keys: Sequence[str]) -> DataFra
     return spark.read.parquet(sink).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
-def _time_window_batch(df: DataFrame, batch_id: int, sink: str, lateness: int, window: str) -> None:
-    """Count one micro-batch, emit the windows that no later message can reach and carry on the others.
+def _newest_before(spark: SparkSession, sink: str, batch_id: int) -> datetime | None:
+    """The newest creation time in all batches before this one."""
+    newest = F.max(F.greatest("created_at", "newest_earlier"))
+    for earlier in [f"{sink}/batch_id={batch_id - 1}", sink] if batch_id else []:  # batches are numbered without gaps
+        rows = spark.read.schema(JUDGED + ", batch_id long").parquet(earlier)
+        if found := rows.where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id)).agg(newest).first()[0]:
+            return found
+    return None
 
-    All outputs are written under the batch's id, so a replayed batch overwrites its own.
-    """
-    spark = df.sparkSession
-    previous, carried = None, None
-    if batch_id:  # batches are numbered from 0 without gaps
-        previous = spark.read.schema("max_created_at timestamp").parquet(f"{sink}/progress/batch_id={batch_id - 1}").first()[0]
-        carried = spark.read.schema(WINDOW_COUNTS).parquet(f"{sink}/open/batch_id={batch_id - 1}")
-    rows = df.select("seq", "text", "created_at").where(F.col("created_at").isNotNull()).persist()
-    ranked = running_max_before(rows, "seq", "created_at")
-    newest = F.greatest(F.col("max_before"), F.lit(previous).cast("timestamp")) if previous else F.col("max_before")
-    late = F.col("created_at") < newest - F.make_interval(secs=F.lit(lateness))
-    _write_batch(ranked.where(late).select("seq", "created_at", newest.alias("newest_earlier")), f"{sink}/late", batch_id)
-    kept = ranked.where(~F.coalesce(late, F.lit(False)))
-    words = kept.select(F.window("created_at", window).alias("w"), F.explode(feed_words(F.col("text"))).alias("word"))
-    counts = words.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", F.lit(1).alias("n"))
-    if carried is not None:
-        counts = carried.unionByName(counts)
-    counts = counts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n")).persist()
-    batch_max = rows.agg(F.max("created_at")).first()[0]
-    newest_seen = max([t for t in (previous, batch_max) if t is not None], default=None)
-    closed = F.col("window_end") <= F.lit(newest_seen).cast("timestamp") - F.make_interval(secs=F.lit(lateness))
-    _write_batch(counts.where(closed), f"{sink}/closed", batch_id)
-    _write_batch(counts.where(~F.coalesce(closed, F.lit(False))), f"{sink}/open", batch_id)
-    _write_batch(spark.createDataFrame([(newest_seen,)], "max_created_at timestamp"), f"{sink}/progress", batch_id)
-    counts.unpersist()
-    rows.unpersist()
-
-
-def time_window_counts(rows: DataFrame, sink: str, checkpoint: str, lateness: int = LATENESS_SECONDS,
-                       window: str = TIME_WINDOW) -> StreamingQuery:
-    """Word counts per event-time window with per-message lateness against the newest earlier message."""
-    watermarked = rows.withWatermark("created_at", f"{lateness} seconds")
-    return (watermarked.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, batch_id: _time_window_batch(df, batch_id, sink, lateness, window))
+
+def _judge_batch(df: DataFrame, batch_id: int, sink: str, lateness: int) -> None:
+    before = F.lit(_newest_before(df.sparkSession, sink, batch_id)).cast("timestamp")
+    ranked = running_max_before(df.select("seq", "text", "created_at"), "seq", "created_at")
+    judged = ranked.withColumn("newest_earlier", F.greatest("max_before", before)).drop("max_before")
+    late = F.col("created_at") < F.col("newest_earlier") - F.make_interval(secs=F.lit(lateness))
+    _write_batch(judged.withColumn("late", F.coalesce(late, F.lit(False))), sink, batch_id)
+
+
+def judge_lateness(rows: DataFrame, sink: str, checkpoint: str, lateness: int = LATENESS_SECONDS) -> StreamingQuery:
+    """Write all messages with ``newest_earlier`` and ``late``; a replayed batch overwrites its own."""
+    return (rows.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, batch_id: _judge_batch(df, batch_id, sink, lateness))
             .trigger(availableNow=True).start())
 
 
-def late_messages(spark: SparkSession, sink: str) -> DataFrame:
-    """The messages that the event-time counts dropped, with how far each was behind the newest earlier one."""
+def time_window_counts(spark: SparkSession, judged: str, sink: str, checkpoint: str, lateness: int = LATENESS_SECONDS,
+                       window: str = TIME_WINDOW) -> StreamingQuery:
+    """Count the words of the messages in ``judged`` that aren't late; run it whenever ``judge_lateness`` is through.
+
+    A message that isn't late is never behind the watermark, which follows the newest
+    message of earlier runs only.
+    """
+    rows = file_stream(spark, judged, T.StructType.fromDDL(JUDGED)).where(~F.col("late"))
+    words = rows.withWatermark("created_at", f"{lateness} seconds").select("created_at", F.explode(feed_words(F.col("text"))).alias("word"))
+    counts = words.groupBy(F.window("created_at", window), "word").agg(F.count(F.lit(1)).alias("n"))
+    return (counts.select(F.col("window.start").alias("window_start"), "word", "n").writeStream.format("parquet")
+            .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+
+
+def late_messages(spark: SparkSession, judged: str) -> DataFrame:
+    """The messages that the event-time counts leave out, with how far each was behind the newest earlier one."""
     behind = (F.unix_micros("newest_earlier") - F.unix_micros("created_at")) / 1e6
-    late = spark.read.schema("seq long, created_at timestamp, newest_earlier timestamp").parquet(f"{sink}/late")
-    return late.select("seq", "created_at", "newest_earlier", behind.alias("behind_seconds"))
+    return spark.read.schema(JUDGED).parquet(judged).where("late").select(
+        "seq", "created_at", "newest_earlier", behind.alias("behind_seconds"))
 
 
 def closed_windows(spark: SparkSession, sink: str) -> DataFrame:
-    """Final counts of the windows emitted so far; each appears once, in the batch that closed it."""
-    return spark.read.schema(WINDOW_COUNTS).parquet(f"{sink}/closed").drop("batch_id")
+    """Final counts of the windows emitted so far."""
+    return spark.read.schema(WINDOW_COUNTS).parquet(sink)
 
 
-def time_window_results(spark: SparkSession, sink: str) -> DataFrame:
-    """Counts of all windows, with ``closed`` false for those that later messages could still change."""
-    still_open = spark.read.schema(f"{WINDOW_COUNTS}, batch_id long").parquet(f"{sink}/open")
-    last = still_open.join(spark.read.schema("max_created_at timestamp, batch_id long").parquet(f"{sink}/progress")
-                           .agg(F.max("batch_id").alias("batch_id")), "batch_id").drop("batch_id")
-    return closed_windows(spark, sink).withColumn("closed", F.lit(True)).unionByName(
-        last.withColumn("closed", F.lit(False)))
+def time_window_results(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """Counts of all windows, with ``closed`` false for those that Spark still holds open."""
+    still_open = spark.read.format("statestore").load(checkpoint).select(
+        F.col("key.window.start").alias("window_start"), "key.word", F.col("value.count").alias("n"))
+    return closed_windows(spark, sink).withColumn("closed", F.lit(True)).unionByName(still_open.withColumn("closed", F.lit(False)))

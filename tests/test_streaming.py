@@ -69,6 +69,17 @@ def test_ingest_restart_equals_batch(spark, ingested):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
 
 
+def test_only_single_objects_are_messages(spark):
+    # Made-up bodies: what follows an object makes it unreadable, an odd field only loses its value.
+    good = '{"text": "a python", "created_at": 1.5}'
+    bodies = [good, f" {good}\n", '{"text": "b", "created_at": "no"}', f"{good}{good}", f"{good} {{}}", f"{good} junk}}", f"{good}] }}", f"{good},{good}",
+              "[1]", "null", "", '{"text": ', f"{good},"]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "seq long, body string")
+    found = {r["seq"]: r for r in fs.parse_messages(rows).collect()}
+    assert [i for i, r in sorted(found.items()) if r["parsed"]] == [0, 1, 2]
+    assert found[0]["text"] == "a python" and found[2]["text"] == "b" and found[2]["created_at"] is None
+
+
 def test_count_windows_restart_equals_batch(spark, ingested):
     tmp, sink = ingested
     out, ckpt = os.path.join(tmp, "cw"), os.path.join(tmp, "cw-ckpt")
@@ -92,9 +103,17 @@ def _late_filter_brute_force(rows):
 
 def test_time_windows_restart_equals_brute_force(spark, ingested):
     tmp, sink = ingested
-    out, ckpt = os.path.join(tmp, "tw"), os.path.join(tmp, "tw-ckpt")
-    fs.time_window_counts(fs.ingested_stream(spark, sink, files_per_trigger=1), out, ckpt).awaitTermination()
-    streamed = {(r["window_start"], r["word"]): r["n"] for r in fs.time_window_results(spark, out).collect()}
+    judged, out, ckpt = (os.path.join(tmp, name) for name in ("judged", "tw", "tw-ckpt"))
+    live = os.path.join(tmp, "tw-live")
+    os.makedirs(live)
+    parts = sorted((f for f in os.scandir(sink) if f.name.endswith(".parquet")), key=lambda f: f.stat().st_mtime)
+    emitted = []
+    for some in (parts[:2], parts[2:]):  # both streams stop and resume
+        release([f.path for f in some], live)
+        fs.judge_lateness(fs.ingested_stream(spark, live, files_per_trigger=1), judged, f"{judged}-ckpt").awaitTermination()
+        fs.time_window_counts(spark, judged, out, ckpt).awaitTermination()
+        emitted.append(fs.closed_windows(spark, out).count())
+    streamed = {(r["window_start"], r["word"]): r["n"] for r in fs.time_window_results(spark, out, ckpt).collect()}
     rows = [(r["seq"], r["created_at"], r["text"]) for r in
             spark.read.schema(fs.INGESTED_SCHEMA).parquet(sink).collect()]
     kept = spark.createDataFrame(_late_filter_brute_force(rows), "created_at timestamp, text string")
@@ -106,7 +125,8 @@ def test_time_windows_restart_equals_brute_force(spark, ingested):
     end = max(r[1] for r in rows if r[1]) - datetime.timedelta(minutes=15)
     closed = [(r["window_start"], r["word"]) for r in fs.closed_windows(spark, out).collect()]
     assert sorted(closed) == sorted(k for k in batch if k[0] <= end)
-    assert len({r["batch_id"] for r in spark.read.parquet(f"{out}/closed").select("batch_id").distinct().collect()}) > 1
+    assert 0 < emitted[0] < emitted[1]
+    assert fs.late_messages(spark, judged).count() == len([r for r in rows if r[1]]) - kept.count()
 
 
 def test_rating_updates_restart_equals_batch(spark):
