@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.ml.feature import VectorAssembler
@@ -48,7 +49,7 @@ def applicant_dedup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def applicant_profile(spark: SparkSession, base: str) -> DataFrame:
-    return profile(applicant_dedup(spark, base), COLUMNS[1:])
+    return profile(applicant_dedup(spark, base).persist(), COLUMNS[1:])
 
 
 def applicant_profile_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -65,7 +66,7 @@ def risk_segments() -> list[tuple[str, object]]:
 
 
 def applicant_segment_profile(spark: SparkSession, base: str) -> DataFrame:
-    return profile_segments(applicant_dedup(spark, base), COLUMNS[1:], risk_segments())
+    return profile_segments(applicant_dedup(spark, base).persist(), COLUMNS[1:], risk_segments())
 
 
 def with_split(df: DataFrame, seed: int = SEED, train: float = TRAIN_WEIGHT) -> DataFrame:
@@ -150,29 +151,33 @@ def fit_credit_model(spark: SparkSession, base: str) -> tuple[dict, object, Data
     return best, model, scored
 
 
+def with_predictions(scored: DataFrame) -> DataFrame:
+    return scored.select("row_id", F.col("label").cast("int").alias("label"), "score",
+                         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("prediction"))
+
+
 def credit_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Score test applicants; the fitted model and a report of its quality are saved in one folder."""
     best, model, scored = fit_credit_model(spark, base)
-    path = work_dir(spark, "credit-model")
-    model.write().overwrite().save(path)
-    out = scored.select("row_id", F.col("label").cast("int").alias("label"), "score",
-                        F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("prediction"))
-    log.info("credit model %s saved to %s", best, path)
-    return out
+    rows, folder = with_predictions(scored).persist(), work_dir(spark, "credit-model")
+    model.write().overwrite().save(f"{folder}/model")
+    report = json.dumps(best | credit_risk_report(rows))
+    spark.createDataFrame([(report,)], "value string").write.text(f"{folder}/report")
+    log.info("credit model saved to %s: %s", folder, report)
+    return rows
 
 
-def credit_risk_report(spark: SparkSession, base: str) -> dict:
-    """Test AUC, confusion metrics and the cost-minimising threshold of the chosen model."""
-    scored = credit_risk_model(spark, base).persist()
-    auc = ev.auc_value(scored, "score", "label")
-    confusion = [r.asDict() for r in ev.confusion_metrics(scored, "label", "prediction", [0, 1]).collect()]
-    cheapest = ev.cost_curve(scored, "score", "label").where("is_min").first()
-    return {"auc": auc, "confusion": confusion, "cost_threshold": cheapest["threshold"] if cheapest else None,
-            "avg_cost": cheapest["avg_cost"] if cheapest else None}
+def credit_risk_report(rows: DataFrame) -> dict:
+    """AUC, confusion metrics and the cost-minimising threshold of scored applicants."""
+    confusion = [r.asDict() for r in ev.confusion_metrics(rows, "label", "prediction", [0, 1]).collect()]
+    cheapest = ev.cost_curve(rows, "score", "label").where("is_min").first()
+    return {"auc": ev.auc_value(rows, "score", "label"), "confusion": confusion,
+            "cost_threshold": cheapest["threshold"] if cheapest else None, "avg_cost": cheapest["avg_cost"] if cheapest else None}
 
 
 def credit_model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    scored = credit_risk_model(spark, base)
-    return ev.confusion_metrics(scored, "label", "prediction", [0, 1])
+    rows = with_predictions(fit_credit_model(spark, base)[2])
+    return ev.confusion_metrics(rows, "label", "prediction", [0, 1])
 
 
 def _utilization_scores(spark: SparkSession, base: str) -> DataFrame:

@@ -133,19 +133,24 @@ def _unescape(col: Column) -> Column:
 def extract_page_text(html_col: Column) -> tuple[Column, Column]:
     """``(title, text)`` of a page: main content without scripts, styles, navigation or boilerplate.
 
-    Comments, scripts, styles, head, navigation, header, footer, aside and form
-    blocks are removed first; the text of ``<article>`` is preferred when present
-    (an unclosed one runs to the end); the rest is cut into blocks at block-level
+    Comments, scripts, styles and the page's head are removed first.  The text of
+    ``<article>`` is preferred when present (an unclosed one runs to the end), with any
+    ``<header>`` of its own; elsewhere headers are the site's and go.  Navigation, footer,
+    aside and form blocks go in either case, and the rest is cut into blocks at block-level
     tags.  Outside an article, blocks whose text is mostly links are dropped.
     """
+    def without(text: Column, *tags: str) -> Column:
+        for tag in tags:
+            text = F.regexp_replace(text, rf"(?is)<{tag}\b.*?</{tag}>", " ")
+        return text
+
     title = F.regexp_extract(html_col, r"(?is)<title[^>]*>(.*?)</title>", 1)
     body = html_col
-    for pattern in (r"(?is)<!--.*?-->", r"(?is)<script\b.*?(</script>|$)", r"(?is)<style\b.*?(</style>|$)",
-                    r"(?is)<head\b.*?</head>", r"(?is)<nav\b.*?</nav>", r"(?is)<header\b.*?</header>",
-                    r"(?is)<footer\b.*?</footer>", r"(?is)<aside\b.*?</aside>", r"(?is)<form\b.*?</form>"):
+    for pattern in (r"(?is)<!--.*?-->", r"(?is)<script\b.*?(</script>|$)", r"(?is)<style\b.*?(</style>|$)"):
         body = F.regexp_replace(body, pattern, " ")
+    body = without(body, "head")
     article = F.regexp_extract(body, r"(?is)<article\b[^>]*>(.*?)(</article>|$)", 1)
-    main = F.when(article != "", article).otherwise(body)
+    main = without(F.when(article != "", article).otherwise(without(body, "header")), "nav", "footer", "aside", "form")
     blocks = F.split(main, r"(?i)<\s*/?\s*(p|div|br|li|ul|ol|h[1-6]|section|table|tr|td|main|article|body|html)\b[^>]*>")
 
     def plain(b: Column) -> Column:

@@ -13,19 +13,26 @@ from meridian.operators.cumulative import running_totals
 from meridian.operators.stats import exact_quantiles, histogram, percentile_cutoff, profile
 
 
-def test_exact_quantiles_match_numpy(spark):
-    rnd = random.Random(1)
-    rows = []
-    for key in ("a", "b", "c"):
-        for _ in range(300 if key != "c" else 3):
-            rows.append((key, rnd.choice([None, float(rnd.randint(0, 40)), rnd.random() * 100])))
-    df = spark.createDataFrame(rows, "k string, v double")
-    got = {(r["k"], r["p"]): r["quantile"] for r in exact_quantiles(df, ["k"], "v", [0.0, 0.25, 0.5, 0.8, 1.0],
-                                                                     buckets=4).collect()}
-    for key in ("a", "b", "c"):
-        values = np.array([v for k, v in rows if k == key and v is not None])
-        for p in (0.0, 0.25, 0.5, 0.8, 1.0):
-            assert got[(key, p)] == pytest.approx(np.percentile(values, p * 100), abs=1e-9)
+@pytest.mark.parametrize("accuracy", [20, 1000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
+    rng = np.random.default_rng(1)
+    sizes, probs = {"a": 9000, "b": 300, "c": 3, "d": 1}, [0.0, 0.25, 0.5, 0.8, 0.95, 1.0]
+    rows = [(k, float(x), float(y) if i % 3 else None, None) for k, n in sizes.items()
+            for i, (x, y) in enumerate(zip(rng.pareto(0.5, n), rng.integers(0, 9, n) ** 3, strict=True))]
+    df = spark.createDataFrame(rows, "k string, x double, y double, z double")
+    got = {(r["k"], r["column"], r["p"]): r["quantile"] for r in exact_quantiles(df, ["k"], ["x", "y", "z"], probs, accuracy).collect()}
+    for key in sizes:
+        for i, c in ((1, "x"), (2, "y")):
+            values = [r[i] for r in rows if r[0] == key and r[i] is not None]
+            for p in probs if values else ():
+                assert got.pop((key, c, p)) == pytest.approx(np.percentile(values, p * 100), rel=1e-12)
+    assert not got
+
+
+def test_profiles_keep_columns_without_values(spark):
+    df = spark.createDataFrame([(1, None)], "x int, y int")
+    assert {r["column"]: (r["n"], r["median"]) for r in profile(df, ["x", "y"]).collect()} == {"x": (1, 1.0), "y": (0, None)}
+    assert [(r["n"], r["median"]) for r in profile(df.where("x > 1"), ["x"], exact=False).collect()] == [(0, None)]
 
 
 def test_median_interpolates(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meridian.operators import graph as g
@@ -12,7 +13,7 @@ from meridian.operators.recommend import parse_rating_payloads
 from meridian.operators.text import char_ngrams_expr
 from meridian.plans.feed.jobs import feed_stream_late_messages
 from meridian.plans.language.jobs import sample_per_label
-from meridian.plans.postings.jobs import extract_page_text
+from meridian.plans.postings.jobs import extract_page_text, posting_page_text
 from meridian.sources.delimited import read_delimited, write_delimited
 from meridian.streaming import feed
 
@@ -71,6 +72,32 @@ def test_delimited_text_keeps_outer_spaces(spark, tmp_path):
     assert read_delimited(spark, f"{tmp_path}/t", df.schema).collect() == df.collect()
 
 
+def test_appended_delimited_tables_have_one_header(spark, tmp_path):
+    batches = [spark.createDataFrame([(f"a|{i}\nb", i)], "text string, n int") for i in range(3)]
+    write_delimited(batches[0], f"{tmp_path}/t", sep="|")
+    for batch in batches[1:]:
+        write_delimited(batch, f"{tmp_path}/t", sep="|", mode="append")
+    files = [f for f in tmp_path.glob("t/**/*") if f.name.startswith("part-")]
+    assert sum(f.read_text().count("text|n") for f in files) == 1
+    found = read_delimited(spark, f"{tmp_path}/t", batches[0].schema, sep="|").collect()
+    assert sorted(map(tuple, found)) == [(f"a|{i}\nb", i) for i in range(3)]
+    with pytest.raises(ValueError, match="other columns"):
+        write_delimited(batches[0].toDF("text", "m"), f"{tmp_path}/t", sep="|", mode="append")
+    (tmp_path / "plain.csv").write_text('text,n\n"x, y",4\n')
+    assert read_delimited(spark, f"{tmp_path}/plain.csv", batches[0].schema, multi_line=False).collect() == [("x, y", 4)]
+
+
+def test_headings_in_an_article_header_stay(spark, tmp_path):
+    # A made-up page whose article has a header of its own below the site's.
+    page = """<html><head><title>T</title></head><body><header>Site</header><nav>Menu</nav><article><header><h1>Analyst</h1></header>
+      <p>We look for you.</p><aside>Ad</aside></article><footer>End</footer></body></html>"""
+    rows = [("u", 0, 200, page), ("v", 0, 200, page.replace("article", "div"))]
+    df = spark.createDataFrame(rows, "url string, s int, http_status int, html string")
+    df.select("url", F.timestamp_seconds("s").alias("fetched_at"), "http_status", "html").write.parquet(f"{tmp_path}/posting_pages.parquet")
+    found = {r.url: (r.title, r.text, r.n_words) for r in posting_page_text(spark, str(tmp_path)).collect()}
+    assert found == {"u": ("T", "Analyst\nWe look for you.", 5), "v": ("T", "We look for you.", 4)}
+
+
 def test_late_offsets_are_counted(spark, tmp_path):
     schema = "seq long, text string"
     for part, offsets in enumerate((range(400, 800), range(800, 1200), range(400))):
