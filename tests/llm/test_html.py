@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from meridian.llm.html import densest_stretch, extracted, main_text
+from meridian.llm.html import extracted, main_text, stretches
 
 BODY = "<p>First   part &amp; more.</p><p>Second&nbsp;part <b>bold</b> on.<br>Line</p>"
 TEXT = "First part & more.\nSecond part bold on. Line"
@@ -28,6 +28,14 @@ PAGES = {
     "head without end": (f"<html><head><meta charset='utf-8'><title>T</title><style>p {{}}</style><body>{BODY}</body></html>", TEXT),
     "neither head end nor body": (f"<head><title>T</title><noscript><p>Off</p></noscript>\n<div>{BODY}</div>", TEXT),
     "unclosed inline": ("<article><p><b>One.<br><p>Two.</p></article><footer>F</footer>", "One.\nTwo."),
+    "whole page in a form": (f"<form action='/p'><input type='hidden' name='v'>{MENU}<div>{BODY}</div><input name='q'></form>", TEXT),
+    "much text in a form": (f"<div>Short.</div><form><input name='q'><div>{BODY * 9}</div></form>", "\n".join(["Short.", *[TEXT] * 9])),
+    "names of an article's parts": (f"<article><div class='page-header'><h1 class='page-header'>Head</h1></div>{BODY}<p class='notice-board'>Third."
+                                    "</p><h2 class='related'>On</h2><div class='related-links'>See</div></article>", f"Head\n{TEXT}\nThird.\nOn"),
+    "two articles": (f"<article>{BODY}</article><p>1<p>2<p>3<p>4<article><p>Third.</article>", f"{TEXT}\nThird."),
+    "links between texts": (f"<div>{BODY}</div><div><a>Up</a></div><div><a>Top</a></div><div><a>Map</a></div><div>{BODY * 3}</div>",
+                            "\n".join([TEXT] * 4)),
+    "page named like a sidebar": (f"<div class='sidebar-left'>{BODY}</div>", TEXT),
     "cut off": ("<article><p>One &am", "One &am"),
     "no text": ("<html><script>x</script></html>", ""),
     "not markup": ("just text", "just text"),
@@ -40,9 +48,11 @@ def test_expected_article(name):
     assert main_text(html) == text
 
 
-def test_stretch_with_most_text_wins():
-    assert densest_stretch(np.array([5, 0, 0, 0, 0, 40, 0, 60, 0, 0, 0, 9])) == (3, 8)
-    assert densest_stretch(np.array([], "i8")) == (0, 0)
+def test_stretches_with_much_text_win():
+    lengths = np.array([5, 0, 0, 0, 0, 40, 0, 60, 0, 0, 0, 9, 0, 0, 0, 0, 30])
+    assert stretches(lengths) == [slice(3, 8), slice(14, 17)]
+    assert stretches(lengths, least_share=0.6) == [slice(3, 8)] and len(stretches(lengths, least_share=0)) == 4
+    assert stretches(np.array([], "i8")) == []
 
 
 def test_column_handles_nulls_and_long_pages(spark):
