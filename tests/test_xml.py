@@ -136,7 +136,13 @@ def test_corpus_tree_and_labeled_lines(spark):
     got = sorted((r["file_path"].split("/txt/")[1], r["line_no"], r["line"]) for r in lines.collect())
     assert got == [("de/a.txt", 1, "Guten Tag."), ("de/a.txt", 2, "<P>"), ("de/a.txt", 3, "zwei 2"),
                    ("fr/a.txt", 1, "Bonjour\tà tous")]
-    cleaned = labeled_lines(lines)
+    long = [f"{i} " + "é" * (i % 50) for i in range(3000)]
+    with open(os.path.join(root, "fr", "b.txt"), "w") as f:
+        f.write("\n".join(long))
+    with block_size(spark, "4000b"):
+        blocks = read_corpus_tree(spark, root).where("file_path like '%b.txt'").collect()
+    assert sorted((r["line_no"], r["line"]) for r in blocks) == list(enumerate(long, 1))
+    cleaned = labeled_lines(lines.where("file_path like '%a.txt'"))
     out = os.path.join(tempfile.mkdtemp(prefix="meridian-corpus-out-"), "lines")
     write_corpus(cleaned, out)
     back = sorted(tuple(r) for r in read_labeled_lines(spark, out).collect())
