@@ -1,11 +1,10 @@
-"""Near-duplicate join on word shingles with a MinHash LSH forest.
+"""Near-duplicate join on word shingles with MinHash signature prefixes.
 
 1. Texts with equal shingle sets form a class; only one text of a class goes on, so
    copies are never compared with each other.
-2. Each class has one MinHash signature per tree.  A tree is a prefix trie of the
-   signatures, and classes below the same node are candidates.  Matching starts at the
-   full signature and the matched prefix is shortened until a pair at the threshold
-   shares a node in some tree with the wanted recall.
+2. Each class has one MinHash signature per tree, and classes whose signatures share a
+   prefix in some tree are candidates.  All trees use one prefix length: the longest at
+   which a pair at the threshold still meets with the wanted recall.
 3. Members of a node are tied to its smallest member only, which costs one row each
    rather than all pairs, and the ties are joined into candidate groups.
 4. Inside each group the exact Jaccard similarity of every pair of classes is computed
