@@ -28,7 +28,8 @@ from meridian.llm.words import window_hashes, word_hashes
 from meridian.sources.tables import read_table
 
 SPAN = 12
-MASKS = ("111011010011", "110100111011", "101110110101")
+# Every position is ignored by one mask at least, so an item of a single window still hits after any one word changed.
+MASKS = ("111011010011", "110100111011", "101110110101", "011110101110")
 SAME_WORDS = 10
 TEXTS_A_BATCH = 512
 

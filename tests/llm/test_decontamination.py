@@ -58,3 +58,11 @@ def test_leaks_are_found_and_clean_texts_stay(spark):
     kept = without_contamination(docs, tests)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6]
     assert contaminated(docs, tests.limit(0)).count() == 0 == contaminated(docs.limit(0), tests).count()
+
+
+def test_shortest_item_is_found_after_any_one_word_changed(spark):
+    item = "when does the slow grey river reach its widest bend near town".split()
+    texts = [(i, " ".join([*item[:i], "other", *item[i + 1:]])) for i in range(12)]
+    docs = spark.createDataFrame([*texts, (12, " ".join(reversed(item)))], "doc_id long, text string")
+    tests = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert sorted(r.doc_id for r in contaminated(docs, tests).collect()) == list(range(12))
