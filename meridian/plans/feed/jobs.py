@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meridian.operators.ranking import top_k, top_k_per_group
 from meridian.session import work_dir
-from meridian.sources.tables import read_table
+from meridian.sources.tables import read_table, table_files
 from meridian.streaming import feed as fs
 from meridian.streaming import ratings as rs
 
@@ -22,7 +22,7 @@ __all__ = ["feed_ingest_stream", "feed_ingest_counts", "feed_raw_text_sample", "
 def run_ingest(spark: SparkSession, base: str) -> str:
     """Drain the message table through the ingestion stream; returns the sink folder."""
     folder = work_dir(spark, "feed")
-    query = fs.ingest(spark, base, f"{folder}/messages", f"{folder}/checkpoint", pattern="feed_messages.parquet")
+    query = fs.ingest(spark, table_files(base, "feed_messages"), f"{folder}/messages", f"{folder}/checkpoint")
     query.awaitTermination()
     metrics = (query.lastProgress or {}).get("observedMetrics", {}).get("ingest")
     log.info("feed ingestion into %s: %s", folder, metrics)
@@ -87,7 +87,6 @@ def feed_time_window_word_counts(spark: SparkSession, base: str, k: int = fs.TOP
 def rating_update_stream(spark: SparkSession, base: str) -> DataFrame:
     folder = work_dir(spark, "rating-updates")
     base_ratings = read_table(spark, base, "ratings")
-    query = rs.rating_updates(spark, base, base_ratings, f"{folder}/store", f"{folder}/checkpoint",
-                              pattern="rating_payloads.parquet")
+    query = rs.rating_updates(spark, table_files(base, "rating_payloads"), base_ratings, f"{folder}/store", f"{folder}/checkpoint")
     query.awaitTermination()
     return rs.current_stats(spark, base_ratings, f"{folder}/store")
