@@ -3,8 +3,8 @@
 Candidate pairs (every catalogue item for each requesting user, minus what the
 user rated) are produced without a cross join: catalogue items are hashed into
 buckets, each user row expands the bucket range with ``sequence`` and an
-equi-join on the bucket brings back the items.  A rated-pairs anti-join then
-removes seen items.
+equi-join on the bucket brings the bucket's items as one array.  Seen items are
+taken out of the array before it unfolds into pairs.
 
 Recommendations need only a few items per user, so ``best_unrated`` never writes out
 all pairs: it scores blocks of users against blocks of items and keeps each block's best.
@@ -54,19 +54,25 @@ def parse_rating_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def unrated_pairs(users: DataFrame, items: DataFrame, rated: DataFrame, user: str = "user_id",
-                  item: str = "business_id", buckets: int = 64) -> DataFrame:
+                  item: str = "business_id", buckets: int = 256) -> DataFrame:
     """``user, item`` for every user and catalogue item that the user has not rated.
 
-    Catalogue items are spread over ``buckets`` hash buckets and each user row is
-    expanded once per bucket, so the user-by-catalogue product is an equi-join on
-    the bucket: it is split over many tasks, needs no global numbering and no count
-    on the driver.  A rated-pairs anti-join then removes what the user has seen.
+    Catalogue items are dealt into ``buckets`` hash buckets, each kept as one array.  A row for
+    each user and bucket meets the bucket's array, loses what the user has rated there and only
+    then unfolds into pairs.  So the pairs, which grow with users times items, are never
+    shuffled, sorted or joined.
     """
-    catalogue = items.select(item).distinct().withColumn("_bucket", F.pmod(F.xxhash64(item), F.lit(buckets)))
-    expanded = users.select(user).distinct().select(
-        user, F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))).alias("_bucket"))
-    pairs = expanded.join(catalogue, "_bucket").select(user, item)
-    return pairs.join(rated.select(user, item), [user, item], "left_anti")
+    def bucket(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(buckets)).alias("_bucket")
+
+    goods = F.collect_list(item)
+    catalogue = items.select(item).distinct().groupBy(bucket(item)).agg(
+        F.when(F.bool_or(F.col(item).isNull()), F.array_append(goods, F.lit(None))).otherwise(goods).alias("_items"))
+    seen = rated.join(users.select(user).distinct(), user, "left_semi").groupBy(user, bucket(item)).agg(F.collect_set(item).alias("_seen"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))).alias("_bucket")
+    rows = users.select(user).distinct().select(user, every).join(seen, [user, "_bucket"], "left").join(catalogue, "_bucket")
+    left = F.filter("_items", lambda x: x.isNull() | ~F.array_contains("_seen", x))
+    return rows.select(user, F.explode(F.when(F.col("_seen").isNull(), F.col("_items")).otherwise(left)).alias(item))
 
 
 def train_recommender(ratings: DataFrame, rank: int = 8, max_iter: int = 10, reg: float = 0.1, seed: int = 5,

@@ -21,6 +21,16 @@ def test_unrated_pairs_brute_force(spark):
     assert got == want
 
 
+def test_unrated_pairs_unfold_after_every_join(spark):
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    items = spark.createDataFrame([(10,), (None,), (12,)], "business_id long")
+    rated = spark.createDataFrame([(1, 10), (1, None)], "user_id long, business_id long")
+    pairs = unrated_pairs(users, items, rated)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()  # the last step comes first
+    assert plan.index("Generate explode") < plan.index("Join")
+    assert {tuple(r) for r in pairs.collect()} == {(1, None), (1, 12), (2, 10), (2, None), (2, 12)}
+
+
 def test_recommendations_follow_rules(spark):
     base = os.path.join(data_root(), "sf0.01")
     recs = business_recommendations(spark, base).persist()
