@@ -20,6 +20,7 @@ occur.  Other columns are not read.  An empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import blake2b
 
 import numpy as np
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.llm.bits import bit_table, in_table
+from meridian.llm.bits import bit_table, bits_for, in_table
 from meridian.llm.words import hashed_runs, mixed, window_hashes
 from meridian.operators.ranking import top_k_per_group
 from meridian.session import checkpoint_dir
@@ -49,8 +50,7 @@ class Slab:
 
     def __init__(self, langs: list[str], texts: list[str]):
         encoded = [t.encode("utf-8", "replace").lower() + b"\n" for t in texts]
-        self.data = b"".join(encoded)
-        codes = np.frombuffer(self.data, np.uint8)
+        codes = np.frombuffer(b"".join(encoded), np.uint8)
         self.words, self.starts, self.ends = hashed_runs(codes, WORD)
         self.piece = np.searchsorted(np.flatnonzero(BREAK[codes]), self.starts)
         self.langs = sorted(set(langs))
@@ -58,6 +58,7 @@ class Slab:
         borders = np.cumsum([len(e) for e in encoded])
         self.lang = number[np.searchsorted(borders, self.starts, side="right")]
         self.salt = np.array([int.from_bytes(blake2b(x.encode("utf-8", "replace"), digest_size=8).digest()) for x in self.langs], np.uint64)
+        self.codes, self.places = codes, np.concatenate([[0], np.cumsum(self.ends - self.starts + 1)])
 
     def phrases(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each run of ``length`` words inside one piece; languages differ in their hashes."""
@@ -66,9 +67,20 @@ class Slab:
         hashes = window_hashes(self.words, range(length), length)[inside]
         return inside, mixed(hashes ^ self.salt[self.lang[inside]])
 
-    def text(self, first: int, length: int) -> str:
-        words = zip(self.starts[first:first + length], self.ends[first:first + length], strict=True)
-        return b" ".join(self.data[a:b] for a, b in words).decode("utf-8", "replace")
+    @cached_property
+    def plain(self) -> np.ndarray:
+        """The bytes of all words, each with one space after it."""
+        word = WORD[self.codes]
+        after = np.concatenate([[False], word[:-1]])
+        return np.where(word, self.codes, np.uint8(32))[word | after]
+
+    def texts(self, first: np.ndarray, length: int) -> pa.StringArray:
+        """The phrases of ``length`` words that begin at these words, with one space between words."""
+        begin = self.places[first]
+        sizes = self.places[first + length] - 1 - begin
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        taken = np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], sizes)
+        return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype("i4")), pa.py_buffer(self.plain[taken]))
 
 
 def slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[Slab]:
@@ -158,24 +170,22 @@ def frequent_hashes(docs: DataFrame, lengths: range, partitions: int, threshold:
 def exact_counts(docs: DataFrame, table: np.ndarray, threshold: int = THRESHOLD) -> DataFrame:
     """``lang, words, phrase, n`` of all frequent phrases; the phrase of no words counts all words."""
 
+    def batch(langs: pa.Array, words: int, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([langs, pa.array(np.full(len(langs), words, "i4")), phrases, pa.array(counts, pa.int64())],
+                                          names=["lang", "words", "phrase", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
-            totals = np.bincount(slab.lang, minlength=len(slab.langs))
-            rows = [(slab.langs, [0] * len(totals), [""] * len(totals), totals)]
+            names = pa.array(slab.langs, pa.string())
+            yield batch(names, 0, pa.array([""] * len(names)), np.bincount(slab.lang, minlength=len(names)))
             for length in range(1, LONGEST + 1):
                 first, hashes = slab.phrases(length)
                 known = in_table(table, hashes)
                 _, place, counts = np.unique(hashes[known], return_index=True, return_counts=True)
                 first = first[known][place]
-                rows.append(([slab.langs[i] for i in slab.lang[first]], [length] * len(first),
-                             [slab.text(i, length) for i in first], counts))
-            for langs, words, phrases, counts in rows:
-                for at in range(0, len(langs), ROWS_A_BATCH):
-                    part = slice(at, at + ROWS_A_BATCH)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(langs[part], pa.string()), pa.array(words[part], pa.int32()),
-                         pa.array(phrases[part], pa.string()), pa.array(counts[part], pa.int64())],
-                        names=["lang", "words", "phrase", "n"])
+                for at in range(0, len(first), ROWS_A_BATCH):
+                    part = first[at:at + ROWS_A_BATCH]
+                    yield batch(names.take(pa.array(slab.lang[part])), length, slab.texts(part, length), counts[at:at + ROWS_A_BATCH])
 
     counted = docs.mapInArrow(count, "lang string, words int, phrase string, n long")
     return counted.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | (F.col("words") == 0))
@@ -188,9 +198,10 @@ def frequent_phrases(docs: DataFrame, threshold: int = THRESHOLD, capacity: int
     mass = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     partitions = mass // (capacity * threshold) + 1
     short = frequent_hashes(texts, range(1, 3), partitions, threshold, capacity).checkpoint()
-    pairs = bit_table(short, "gram")
-    long = frequent_hashes(texts, range(3, LONGEST + 1), partitions, threshold, capacity, pairs)
-    return exact_counts(texts, pairs | bit_table(long, "gram"), threshold)
+    # The tables grow with what they hold: a full one lets every phrase through, and all of their texts would be shuffled.
+    pairs = bit_table(short, "gram", bits_for(short.count()))
+    grams = short.union(frequent_hashes(texts, range(3, LONGEST + 1), partitions, threshold, capacity, pairs)).checkpoint()
+    return exact_counts(texts, bit_table(grams, "gram", bits_for(grams.count())), threshold)
 
 
 def part(first: Column | int, length: Column | int) -> Column:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from meridian.llm.bits import bit_table, bits_for, in_table
 from meridian.llm.collocations import Summary, collocations, document_collocations
 
 
@@ -66,3 +67,11 @@ def test_summaries_keep_all_that_reach_the_threshold():
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, lang string, text string").write.parquet(str(tmp_path / "documents.parquet"))
     assert document_collocations(spark, str(tmp_path)).collect() == []
+
+
+def test_tables_of_many_phrases_still_tell_them_apart(spark):
+    members = spark.range(3_000_000).selectExpr("xxhash64(id) AS gram")
+    table = bit_table(members, "gram", bits_for(3_000_000))
+    inside = members.limit(10_000).toPandas()["gram"].to_numpy().view(np.uint64)
+    others = np.random.default_rng(1).integers(0, 1 << 63, 100_000, dtype=np.uint64) * np.uint64(2)
+    assert in_table(table, inside).all() and in_table(table, others).mean() < 0.03
