@@ -136,3 +136,11 @@ def test_item_counts_match_counter(spark):
     got = {(r["id"], r["item"]): r["n"] for r in tt.count_items(df, ["id"], F.col("items"), "item").collect()}
     want = {(i, k): v for i, items in rows for k, v in collections.Counter(x for x in (items or []) if x).items()}
     assert got == want
+
+
+def test_item_counts_shuffle_rows_before_their_items_are_taken(spark):
+    df = spark.createDataFrame([(1, "a b a"), (1, "a"), (None, "b")], "id int, text string")
+    counts = tt.count_items(df, ["id"], F.split("text", " "), "item")
+    assert sorted(counts.collect(), key=str) == [(1, "a", 3), (1, "b", 1), (None, "b", 1)]
+    above, _, below = counts._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert "Exchange" in below and "Exchange" not in above
