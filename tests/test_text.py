@@ -144,3 +144,10 @@ def test_item_counts_shuffle_rows_before_their_items_are_taken(spark):
     assert sorted(counts.collect(), key=str) == [(1, "a", 3), (1, "b", 1), (None, "b", 1)]
     above, _, below = counts._jdf.queryExecution().executedPlan().toString().partition("Generate")
     assert "Exchange" in below and "Exchange" not in above
+
+
+def test_item_counts_are_dealt_over_more_tasks_as_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(tt, "ROWS_A_TASK", 10)
+    rows = spark.range(95).select("id", F.array(F.lit("a")).alias("items"))
+    assert "hashpartitioning(id" in (plan := tt.count_items(rows, ["id"], F.col("items"), "item")._jdf.queryExecution().toString())
+    assert ", 10), REPARTITION_BY_NUM" in plan
