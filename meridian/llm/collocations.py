@@ -10,7 +10,8 @@ summary grows instead.  Phrases of three and four words are looked at only where
 their word pairs survived.
 
 The second pass counts the surviving phrases exactly, and drops those under the
-threshold.  Both passes add up each slab of text before anything is shuffled.
+threshold.  Both passes add up each slab of text before anything is shuffled.  A slab sends
+each partition one row with all of its hashes in order, stored by their small distances.
 
 Text is compared with A to Z in lower case.  Punctuation and line ends break phrases.
 Null texts are empty, a null language is ``und``, and repeated rows count as often as they
@@ -114,6 +115,15 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers with their bytes sorted by place, so that the zeros of small numbers lie together and compress."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 class Summary:
     """A Misra-Gries summary that undercounts by ``taken`` at most, always under the threshold."""
 
@@ -140,6 +150,9 @@ def frequent_hashes(docs: DataFrame, lengths: range, partitions: int, threshold:
                     pairs: np.ndarray | None = None) -> DataFrame:
     """``gram``: hashes of all phrases of these lengths that reach the threshold, and of some that come near it."""
 
+    # Hashes are spread evenly, so equal ranges of them make equal partitions.
+    borders = np.array([(part << 64) // partitions - (1 << 63) for part in range(1, partitions)], np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches):
             for length in lengths:
@@ -147,24 +160,28 @@ def frequent_hashes(docs: DataFrame, lengths: range, partitions: int, threshold:
                 if pairs is not None:
                     hashes = hashes[known_pairs(slab, pairs, first, length)]
                 keys, counts = np.unique(hashes.view(np.int64), return_counts=True)
-                for at in range(0, len(keys), ROWS_A_BATCH):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[at:at + ROWS_A_BATCH]), pa.array(counts[at:at + ROWS_A_BATCH])],
-                                                     names=["gram", "n"])
+                ends = np.searchsorted(keys, borders)
+                grams, numbers = np.split(keys, ends), np.split(counts, ends)
+                filled = [part for part, held in enumerate(grams) if len(held)]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(filled, pa.int32()), pa.array([packed(np.diff(grams[part], prepend=0)) for part in filled], pa.binary()),
+                    pa.array([packed(numbers[part]) for part in filled], pa.binary())], names=["part", "grams", "counts"])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary, held, size = Summary(capacity, threshold), [], 0
         for batch in batches:
-            held.append((batch["gram"].to_numpy(), batch["n"].to_numpy()))
-            size += batch.num_rows
-            if size >= capacity:
-                summary.merge(*map(np.concatenate, zip(*held, strict=True)))
-                held, size = [], 0
+            for grams, counts in zip(batch["grams"], batch["counts"], strict=True):
+                held.append((np.cumsum(unpacked(grams.as_py())), unpacked(counts.as_py())))
+                size += len(held[-1][0])
+                if size >= capacity:
+                    summary.merge(*map(np.concatenate, zip(*held, strict=True)))
+                    held, size = [], 0
         if held:
             summary.merge(*map(np.concatenate, zip(*held, strict=True)))
         yield pa.RecordBatch.from_arrays([pa.array(summary.survivors())], names=["gram"])
 
-    counted = docs.mapInArrow(count, "gram long, n long")
-    return counted.repartition(partitions, "gram").mapInArrow(summarise, "gram long")
+    counted = docs.mapInArrow(count, "part int, grams binary, counts binary")
+    return counted.repartitionById(partitions, "part").mapInArrow(summarise, "gram long")
 
 
 def exact_counts(docs: DataFrame, table: np.ndarray, threshold: int = THRESHOLD) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 
 from meridian.llm.bits import bit_table, bits_for, in_table
-from meridian.llm.collocations import Summary, collocations, document_collocations
+from meridian.llm.collocations import Summary, collocations, document_collocations, frequent_hashes, packed, unpacked
 
 
 def brute(rows, threshold: int, listed: int) -> set[tuple]:
@@ -75,3 +76,16 @@ def test_tables_of_many_phrases_still_tell_them_apart(spark):
     inside = members.limit(10_000).toPandas()["gram"].to_numpy().view(np.uint64)
     others = np.random.default_rng(1).integers(0, 1 << 63, 100_000, dtype=np.uint64) * np.uint64(2)
     assert in_table(table, inside).all() and in_table(table, others).mean() < 0.03
+
+
+def test_numbers_survive_packing_in_fewer_bytes_once_compressed():
+    keys = np.unique(np.random.default_rng(2).integers(-(1 << 63), (1 << 63) - 1, 100_000))
+    for numbers in (keys, keys[:1], keys[:0]):
+        assert (np.cumsum(unpacked(packed(np.diff(numbers, prepend=0)))) == numbers).all()
+    assert len(zlib.compress(packed(np.diff(keys, prepend=0)), 1)) < 0.85 * keys.nbytes
+
+
+def test_frequent_hashes_do_not_depend_on_the_partitions(spark):
+    docs = spark.createDataFrame(made_up_texts(4, 200), "lang string, text string").fillna("").repartition(3)
+    one, many = ([r.gram for r in frequent_hashes(docs, range(1, 3), parts, 5).collect()] for parts in (1, 7))
+    assert len(one) > 10 and sorted(one) == sorted(many)
